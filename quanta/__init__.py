@@ -7,3 +7,12 @@ the end-to-end jobs, one module per business domain, each taking
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions shipped to Python workers (mapInPandas, applyInPandas, RDD
+# lambdas) are serialised with their code, so executors need no installed
+# copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
