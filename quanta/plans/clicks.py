@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.scalar import map_values as map_column
 from ..operators.features import (fill_values, fit_yeo_johnson, impute_statistics, label_codes as code_table,
                                   one_hot_flags as flag_columns, standard_scale as scale_columns, undersample)
+from ..operators.profile import profile_columns
 from ..operators.relational import distinct_rows, global_index, iqr_fences, top_k, with_share
 from ..sources.tables import SCHEMAS, read_table
 
@@ -38,24 +38,7 @@ def distinct_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, non-null, null and zero counts of every impressions column, in one pass."""
-    df = impressions(spark, data_dir)
-    numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        aggs.append(F.count(c).alias(f"nn_{c}"))
-        if c in numeric:
-            aggs.append(F.count_if(F.col(c) == 0).alias(f"z_{c}"))
-    wide = df.agg(*aggs)
-    entries = []
-    for i, f in enumerate(df.schema.fields, start=1):
-        nn = F.col(f"nn_{f.name}")
-        entries.append(F.struct(
-            F.lit(i).alias("ordinal"), F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"), F.col("_rows").alias("rows"),
-            nn.alias("non_null"), (F.col("_rows") - nn).alias("nulls"),
-            (F.col(f"z_{f.name}") if f.name in numeric else F.lit(None).cast("bigint")).alias("zeros"),
-            ((F.col("_rows") - nn) > 0).alias("has_nulls")))
-    return wide.select(F.inline(F.array(*entries)))
+    return profile_columns(impressions(spark, data_dir))
 
 
 def _profile_sql() -> str:

@@ -13,8 +13,11 @@ from ..functions.scalar import cyclical_encode, risk_category, risk_score
 from ..operators.frequency import NATIONAL_CRASHES, combined_frequency
 from ..operators.relational import distinct_rows, top_k, top_k_per_group
 from ..operators.summaries import box_stats, eta_squared, group_mean_std, group_sum_share, histogram, pearson
+from ..session import job_dir
+from ..sources.csv import read_csv, write_csv
+from ..sources.rates import lookup_rates
 from ..sources.store import write_table
-from ..sources.tables import read_table
+from ..sources.tables import SCHEMAS, read_table
 
 TEXT_COLUMNS = ["state", "region", "light_condition", "weather", "road_type"]
 NUMERIC_FEATURES = ["month", "hour", "minutename", "speed_limit", "peds", "ve_total", "total_per", "fatals"]
@@ -273,3 +276,18 @@ SELECT case_id,
        cos(month * (2 * pi() / 12)) AS month_cos
 FROM (SELECT DISTINCT * FROM crashes)
 """
+
+
+def exposure_rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crash rate per 100 million miles for every location x month x measure of each rate file."""
+    return lookup_rates(read_table(spark, data_dir, "exposure_rates"))
+
+
+def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export crashes as header CSV (no index column) and read the folder back with the crash schema."""
+    df = crashes(spark, data_dir)
+    path = write_csv(df, job_dir(spark, "crash_csv_export"))
+    return read_csv(spark, path, SCHEMAS["crashes"])
+
+
+CSV_EXPORT_SQL = "SELECT * FROM crashes"
