@@ -222,6 +222,8 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
         if widened:
             eps *= 4
 
+    if not targets:
+        return {c: [None] * len(probs) for c in cols}
     tagged = []
     for i, t in enumerate(targets):
         tagged.append(F.when(in_range(t), F.struct(F.lit(i).alias("t"), F.col(t[0]).cast("double").alias("v"))))
