@@ -173,3 +173,21 @@ def lot_history(prices: DataFrame, n: int = 30) -> DataFrame:
     w = Window.partitionBy("lot_id").orderBy(F.col("window_end").desc())
     ranked = prices.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
     return ranked.select("lot_id", "rank", "window_end", "occrate", "price")
+
+
+def stays_to_events(stays: DataFrame, start: str = "arrived_at", end: str = "left_at") -> DataFrame:
+    """Each parking stay (lot, spot, arrival, departure) becomes an arrival and a departure event."""
+    events = F.array(F.struct(F.col(start).alias("event_time"), F.lit(True).alias("occupied")),
+                     F.struct(F.col(end).alias("event_time"), F.lit(False).alias("occupied")))
+    return stays.select("lot_id", "spot_id", F.inline(events))
+
+
+def publish_events(events: DataFrame, fmt: str = "text", path: str | None = None,
+                   options: dict | None = None) -> None:
+    """Send canonical event lines to a text folder or, with ``fmt='kafka'``, to a topic."""
+    lines = events.select(F.col("line").alias("value"))
+    writer = lines.write.format(fmt).options(**(options or {}))
+    if fmt == "kafka":
+        writer.save()
+    else:
+        writer.mode("append").save(path)
