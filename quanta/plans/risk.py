@@ -30,8 +30,14 @@ def crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "crashes")
 
 
-def distinct_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_rows(crashes(spark, data_dir), ["case_id"])
+def distinct_crashes(spark: SparkSession, data_dir: str, condition=None) -> DataFrame:
+    """One row per case_id.  Rows sharing a case_id are identical copies, so a
+    row filter applied before deduplication gives the same result and reaches
+    the parquet scan as a pushed filter."""
+    df = crashes(spark, data_dir)
+    if condition is not None:
+        df = df.where(condition)
+    return distinct_rows(df, ["case_id"])
 
 
 def crash_hourly_persons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +85,8 @@ FROM grid g, b
 
 def crash_month_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct crashes and fatalities per month and hour of day (heat map)."""
-    df = distinct_crashes(spark, data_dir).where(
-        F.col("month").isNotNull() & F.col("hour").isNotNull() & (F.col("hour") != UNKNOWN_HOUR))
+    df = distinct_crashes(spark, data_dir,
+                          F.col("month").isNotNull() & F.col("hour").isNotNull() & (F.col("hour") != UNKNOWN_HOUR))
     return df.groupBy("month", "hour").agg(F.count(F.lit(1)).alias("crashes"), F.sum("fatals").alias("fatalities"))
 
 
@@ -93,7 +99,7 @@ GROUP BY month, hour
 
 def persons_box_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of persons per crash for each region (null region is a group)."""
-    df = distinct_crashes(spark, data_dir)
+    df = distinct_crashes(spark, data_dir, F.col("total_per").isNotNull())
     return box_stats(df, "total_per", ["region"])
 
 

@@ -158,8 +158,8 @@ def crash_dimension_suggest(spark: SparkSession, data_dir: str, top: int = 5) ->
 
 def persons_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares fit of persons involved on vehicles and pedestrians (normal equations, one pass)."""
-    crashes = distinct_crashes(spark, data_dir).where(
-        F.col("total_per").isNotNull() & F.col("ve_total").isNotNull() & F.col("peds").isNotNull())
+    crashes = distinct_crashes(spark, data_dir,
+                               F.col("total_per").isNotNull() & F.col("ve_total").isNotNull() & F.col("peds").isNotNull())
     data = VectorAssembler(inputCols=["ve_total", "peds"], outputCol="features").transform(
         crashes.select(F.col("total_per").cast("double").alias("y"), F.col("ve_total").cast("double"),
                        F.col("peds").cast("double")))
