@@ -8,6 +8,7 @@ refits.
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -79,7 +80,6 @@ def auto_train(train: DataFrame, target: str = TARGET, trees: int = 50, depth: i
 
 
 def _text_fill_steps(text):
-    import json
     return json.dumps([{"kind": "impute", "column": c, "strategy": "constant", "value": "missing"} for c in text])
 
 
