@@ -190,6 +190,6 @@ SELECT category, count(*) AS postings, count(*) / sum(count(*)) OVER () AS share
 
 def read_posting_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of postings CSV exports with an explicit schema, one row per data row."""
-    df = read_csv(spark, folder, EXPORT_SCHEMA, file_column="source_file")
+    df = read_csv(spark, folder, EXPORT_SCHEMA, file_column="source_file", multiline=True)
     return df.select("source_file", F.col("`Unnamed: 0`").alias("row_index"), "title", "company", "location",
                      "date", "salary", "seniority_level", "description")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Quoting that round-trips commas, quotes and newlines inside fields.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "",
-               "emptyValue": "", "mode": "PERMISSIVE"}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
+               "mode": "PERMISSIVE"}
 
 
 def write_csv(df: DataFrame, path: str) -> str:
@@ -19,12 +19,15 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | T.StructType, file_column: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | T.StructType, file_column: str | None = None,
+             multiline: bool = False) -> DataFrame:
     """Read header CSV files with an explicit schema (no inference pass); empty fields become null.
 
+    Files stay splittable unless ``multiline`` is set, which is needed only
+    when quoted fields may contain line breaks (each file is then one task).
     With ``file_column`` the source file name (without folders) is added.
     """
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", str(multiline).lower()).csv(path)
     if file_column:
         df = df.withColumn(file_column, F.col("_metadata.file_name"))
     return df
