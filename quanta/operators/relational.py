@@ -224,15 +224,22 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
 
     if not targets:
         return {c: [None] * len(probs) for c in cols}
-    tagged = []
+    # Targets of one column that share a bracket share one band, ranked once.
+    groups: dict[tuple, list[int]] = {}
     for i, t in enumerate(targets):
-        tagged.append(F.when(in_range(t), F.struct(F.lit(i).alias("t"), F.col(t[0]).cast("double").alias("v"))))
+        groups.setdefault((t[0], t[4], t[5]), []).append(i)
+    tagged, wanted = [], []
+    for g, (key, members) in enumerate(groups.items()):
+        t = targets[members[0]]
+        tagged.append(F.when(in_range(t), F.struct(F.lit(g).alias("t"), F.col(t[0]).cast("double").alias("v"))))
+        wanted.append((g, sorted({targets[i][1] - targets[i][2] for i in members})))
     bands = df.select(F.explode(F.array(*tagged)).alias("e")).where(F.col("e").isNotNull()).select("e.*")
-    wanted = [(i, t[1] - t[2]) for i, t in enumerate(targets)]
-    want = F.create_map(*[F.lit(x) for pair in wanted for x in pair])
+    want = F.create_map(*[x for g, ks in wanted for x in (F.lit(g), F.array(*[F.lit(k) for k in ks]))])
     ranked = (bands.withColumn("k", F.row_number().over(Window.partitionBy("t").orderBy("v")) - 1)
-                   .where(F.col("k") == F.element_at(want, F.col("t"))))
-    found = {row["t"]: row["v"] for row in ranked.collect()}
+                   .where(F.array_contains(F.element_at(want, F.col("t")), F.col("k"))))
+    by_rank = {(row["t"], row["k"]): row["v"] for row in ranked.collect()}
+    group_of = {i: g for g, (_, members) in enumerate(groups.items()) for i in members}
+    found = {i: by_rank[(group_of[i], t[1] - t[2])] for i, t in enumerate(targets)}
     value = {(t[0], t[1]): found[i] for i, t in enumerate(targets)}
 
     out = {}
