@@ -74,3 +74,20 @@ def test_approximate_quantile_ranks(spark, odd, name):
         hi = np.searchsorted(values, r.value, "right")
         assert r.value in values
         assert lo - 0.001 * n <= r.p * n <= hi + 0.001 * n
+
+
+def test_severity_model_and_scoring_beat_the_majority_class(spark, sf01):
+    report = {r.row_label: r for r in severity.crash_severity_model(spark, sf01).collect()}
+    distinct = severity.distinct_crashes(spark, sf01)
+    n = distinct.count()
+    classes = [k for k in report if k not in ("accuracy", "macro avg", "weighted avg")]
+    support = sum(report[k].support for k in classes)
+    assert 0.19 * n <= support <= 0.21 * n
+    majority_share = max(report[k].support for k in classes) / support
+    assert report["accuracy"].f1 >= majority_share
+    scored = severity.crash_severity_scoring(spark, sf01)
+    joined = scored.join(distinct.select("case_id", "severity"), "case_id")
+    assert scored.count() == n and scored.select("case_id").distinct().count() == n
+    hits = joined.where("predicted_severity = severity").count()
+    top = distinct.groupBy("severity").count().orderBy("count", ascending=False).first()["count"]
+    assert hits >= top
