@@ -10,6 +10,9 @@ functions, used by the status pages and as the stream's reference.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -128,10 +131,12 @@ def read_sensor_stream(spark: SparkSession, source: str, file_glob: str | None =
 
 def _upsert(serving: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Each micro-batch owns one folder; a replayed batch overwrites its own
-        # folder, so writes are idempotent.  Readers keep the latest row per key.
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{serving}/batch={batch_id}")
+        # Every attempt of a micro-batch writes a new folder under its batch id;
+        # a replayed batch carries the same rows, and readers keep one attempt
+        # per batch and the newest batch per key, so replays never double
+        # count and nothing is ever overwritten or deleted.
+        attempt = f"t{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+        batch.write.parquet(f"{serving}/batch_id={batch_id}/attempt={attempt}")
     return write
 
 
@@ -155,7 +160,7 @@ def read_serving_counts(spark: SparkSession, serving: str) -> DataFrame:
     """Latest row per (lot, window) of the serving table."""
     rows = spark.read.parquet(serving)
     latest = rows.groupBy("lot_id", "window_start").agg(
-        F.max_by(F.struct("window_end", "messages", "cars"), "batch_id").alias("r"))
+        F.max_by(F.struct("window_end", "messages", "cars"), F.struct("batch_id", "attempt")).alias("r"))
     return latest.select("lot_id", "window_start", "r.window_end", "r.messages", "r.cars")
 
 
