@@ -78,16 +78,32 @@ def kmeans_segments(df: DataFrame, features: Sequence[str], k: int, centroid_nam
 
 
 def kmeans_elbow(df: DataFrame, features: Sequence[str], ks: Sequence[int] = range(1, 11),
-                 restarts: int = 10, max_iter: int = 300, seed: int = 0) -> list[tuple[int, float]]:
-    """Within-cluster sum of squares for each k (k = 1 in closed form: n times the summed variances)."""
-    data = _complete(df, features)
-    out = []
-    for k in ks:
-        if k == 1:
-            row = data.agg(*[(F.var_pop(F.col(c).cast("double")) * F.count(F.lit(1))).alias(c)
-                             for c in features]).first()
-            out.append((1, float(sum(row[c] or 0.0 for c in features))))
-        else:
-            cost, _ = kmeans_fit(data, features, k, restarts, max_iter, seed, parallel=8)
-            out.append((k, float(cost)))
-    return out
+                 restarts: int = 10, max_iter: int = 300, seed: int = 0, parallel: int = 8) -> list[tuple[int, float]]:
+    """Within-cluster sum of squares of the best restart for each k.
+
+    k = 1 is closed form (n times the summed population variances); all
+    other (k, restart) fits share one pool over the cached vectors, so
+    Spark always has independent jobs to overlap.
+    """
+    data = _complete(df, features).select(*[F.col(c).cast("double").alias(c) for c in features])
+    out = {}
+    if 1 in ks:
+        row = data.agg(*[(F.var_pop(c) * F.count(F.lit(1))).alias(c) for c in features]).first()
+        out[1] = float(sum(row[c] or 0.0 for c in features))
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(data).select("features")
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit(k, s):
+        model = KMeans(k=k, maxIter=max_iter, tol=0.0, seed=s, initMode="k-means||",
+                       featuresCol="features").fit(vectors)
+        return k, model.summary.trainingCost
+
+    try:
+        jobs = [(k, seed + i) for k in ks if k > 1 for i in range(restarts)]
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            results = list(pool.map(lambda a: fit(*a), jobs))
+    finally:
+        vectors.unpersist()
+    for k, cost in results:
+        out[k] = min(out.get(k, float("inf")), float(cost))
+    return sorted(out.items())

@@ -9,6 +9,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+from pyspark.ml import Transformer
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -185,3 +189,49 @@ def undersample(df: DataFrame, label: str, keys: Sequence[str], ratio: float = 0
     majority = df.where(F.col(label) != minority)
     kept = smallest_by_hash(majority, keys, keep, seed)
     return df.where(F.col(label) == minority).unionByName(kept)
+
+
+class CosineTransformer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage adding cos(2 pi x / period) columns; listed unknown codes give null."""
+
+    columns = Param(Params._dummy(), "columns", "input columns", typeConverter=TypeConverters.toListString)
+    periods = Param(Params._dummy(), "periods", "period per column", typeConverter=TypeConverters.toListFloat)
+    unknown = Param(Params._dummy(), "unknown", "codes meaning unknown", typeConverter=TypeConverters.toListFloat)
+    suffix = Param(Params._dummy(), "suffix", "output column suffix", typeConverter=TypeConverters.toString)
+
+    def __init__(self, columns=(), periods=(), unknown=(), suffix="_cos"):
+        super().__init__()
+        self._setDefault(columns=[], periods=[], unknown=[], suffix="_cos")
+        self._set(columns=list(columns), periods=[float(p) for p in periods],
+                  unknown=[float(u) for u in unknown], suffix=suffix)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        unknown = tuple(self.getOrDefault(self.unknown))
+        suffix = self.getOrDefault(self.suffix)
+        out = {}
+        for c, p in zip(self.getOrDefault(self.columns), self.getOrDefault(self.periods)):
+            value = F.cos(F.col(c).cast("double") * F.lit(2 * math.pi / p))
+            if unknown:
+                value = F.when(F.col(c).isin(*unknown), F.lit(None).cast("double")).otherwise(value)
+            out[c + suffix] = value
+        return df.withColumns(out)
+
+
+def random_fourier_features(df: DataFrame, cols: Sequence[str], features: int = 100, gamma: float = 1.0,
+                            seed: int = 0, prefix: str = "z_") -> tuple[DataFrame, list[str]]:
+    """Columns z_d = sqrt(2 / D) cos(w_d . x + b_d) approximating an RBF kernel exp(-gamma |x - y|^2).
+
+    (Rahimi and Recht, 2007.)  The projections are literal expressions, so
+    any linear model on them is a kernel machine that trains in one pass.
+    """
+    rng = np.random.default_rng(seed)
+    w = rng.normal(0.0, math.sqrt(2 * gamma), size=(features, len(cols)))
+    b = rng.uniform(0, 2 * math.pi, size=features)
+    amp = math.sqrt(2.0 / features)
+    out = {}
+    for d in range(features):
+        proj = F.lit(float(b[d]))
+        for j, c in enumerate(cols):
+            proj = proj + F.lit(float(w[d, j])) * F.col(c)
+        out[f"{prefix}{d}"] = F.lit(amp) * F.cos(proj)
+    return df.withColumns(out), list(out)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import forecast as fc
+from ..operators.features import random_fourier_features
 from ..operators.relational import distinct_rows
 from ..operators.timeseries import (chronological_split as split_series, future_frame, lag_features,
                                     minmax_by_series, seasonal_decompose, sequence_windows, series_positions)
@@ -373,17 +374,8 @@ def svr_lag_backtest(spark: SparkSession, data_dir: str, fraction: float = 0.7,
     span = F.when(F.col("_hi") > F.col("_lo"), F.col("_hi") - F.col("_lo")).otherwise(F.lit(1.0))
     scaled = rows.withColumns({f"s_{k}": (F.col(f"lag_{k}") - F.col("_lo")) / span for k in lags})
     scaled = scaled.withColumn("_y", (F.col(Y) - F.col("_lo")) / span)
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2 * gamma), size=(features, len(lags)))
-    b = rng.uniform(0, 2 * math.pi, size=features)
-    amp = math.sqrt(2.0 / features)
-    rff = {}
-    for d in range(features):
-        proj = F.lit(float(b[d]))
-        for j, k in enumerate(lags):
-            proj = proj + F.lit(float(w[d, j])) * F.col(f"s_{k}")
-        rff[f"z_{d}"] = F.lit(amp) * F.cos(proj)
-    data = VectorAssembler(inputCols=list(rff), outputCol="features").transform(scaled.withColumns(rff)).select(
+    scaled, rff = random_fourier_features(scaled, [f"s_{k}" for k in lags], features, gamma, seed)
+    data = VectorAssembler(inputCols=rff, outputCol="features").transform(scaled).select(
         KEY, "split", "features", "_y", "_lo", "_hi", Y).persist(StorageLevel.MEMORY_AND_DISK)
     model = LinearRegression(featuresCol="features", labelCol="_y", solver="normal", regParam=1e-4,
                              elasticNetParam=0.0).fit(data.where(F.col("split") == "train"))
