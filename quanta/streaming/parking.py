@@ -118,14 +118,19 @@ def read_sensor_stream(spark: SparkSession, source: str, file_glob: str | None =
                        fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """The sensor feed as a stream with the declared message schema.
 
-    ``fmt`` may be any streaming source (files in tests; a broker in
-    production, with its options passed through).
+    ``fmt`` may be any file source, or ``kafka`` with the broker and topic in
+    ``options`` (its offset, partition, timestamp, key and value columns are
+    mapped onto the same message schema).
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
-    if fmt != "kafka":
-        reader = reader.schema(SCHEMAS["sensor_feed"])
-        if file_glob:
-            reader = reader.option("pathGlobFilter", file_glob)
+    if fmt == "kafka":
+        raw = reader.load()
+        return raw.select(F.col("offset").alias("msg_offset"), F.col("partition").alias("topic_partition"),
+                          F.col("timestamp").alias("received_at"), F.col("key").cast("string").alias("msg_key"),
+                          F.col("value").cast("string").alias("value"))
+    reader = reader.schema(SCHEMAS["sensor_feed"])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     return reader.load(source)
 
 
