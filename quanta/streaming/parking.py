@@ -5,7 +5,7 @@ reads them with an explicit schema, quarantines invalid messages with the
 first failing check, deduplicates identical payloads within the watermark,
 counts arrivals per lot and 30-minute event-time window, and upserts each
 lot-window row into a serving table.  The same rules exist as batch
-functions, used by the status pages and as the stream's reference.
+functions, used by the status pages and to check the stream's output.
 """
 
 from __future__ import annotations
