@@ -11,9 +11,10 @@ import hashlib
 import json
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression, OneVsRest,
+                                       RandomForestClassifier)
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,8 +47,36 @@ def is_classification(df: DataFrame, target: str) -> bool:
     return df.agg(F.count_distinct(target)).first()[0] < 10
 
 
-def auto_train(train: DataFrame, target: str = TARGET, trees: int = 50, depth: int = 10):
-    """Fit preparation and a random forest in one PipelineModel.
+def _classifier(algorithm: str, classes: int, trees: int, depth: int):
+    common = {"labelCol": "label", "featuresCol": "features"}
+    if algorithm == "logistic_regression":
+        return LogisticRegression(maxIter=100, regParam=1e-3, **common)
+    if algorithm == "decision_tree":
+        return DecisionTreeClassifier(maxDepth=depth, seed=7, **common)
+    if algorithm == "boosted_trees":
+        gbt = GBTClassifier(maxIter=trees, maxDepth=min(depth, 5), seed=7, **common)
+        return gbt if classes <= 2 else OneVsRest(classifier=gbt, **common)
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, **common)
+
+
+def _regressor(algorithm: str, target: str, trees: int, depth: int):
+    common = {"labelCol": target, "featuresCol": "features"}
+    if algorithm == "linear_regression":
+        return LinearRegression(solver="normal", **common)
+    if algorithm == "decision_tree":
+        return DecisionTreeRegressor(maxDepth=depth, seed=7, **common)
+    if algorithm == "boosted_trees":
+        return GBTRegressor(maxIter=trees, maxDepth=min(depth, 5), seed=7, **common)
+    return RandomForestRegressor(numTrees=trees, maxDepth=depth, seed=7, **common)
+
+
+def auto_train(train: DataFrame, target: str = TARGET, trees: int = 50, depth: int = 10,
+               algorithm: str = "random_forest"):
+    """Fit preparation and a model in one PipelineModel.
+
+    ``algorithm`` is random_forest (default), decision_tree, boosted_trees
+    (one-vs-rest for more than two classes), logistic_regression for
+    classification or linear_regression for regression.
 
     Numeric features: null -> train median, then standardised.  Text
     features: null -> 'missing', then one flag per training value (unseen
@@ -65,8 +94,8 @@ def auto_train(train: DataFrame, target: str = TARGET, trees: int = 50, depth: i
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in text], outputCol="features")
     if is_classification(train, target):
         label = StringIndexer(inputCol="_target_text", outputCol="label", stringOrderType="alphabetAsc")
-        model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, labelCol="label",
-                                       featuresCol="features")
+        classes = train.select(target).distinct().count()
+        model = _classifier(algorithm, classes, trees, depth)
         stages = [recipe, fill_text, *indexers, encoder, assembler, label, model]
         data = train.withColumn("_target_text", F.col(target).cast("string"))
         fitted = Pipeline(stages=stages).fit(data)
@@ -74,7 +103,7 @@ def auto_train(train: DataFrame, target: str = TARGET, trees: int = 50, depth: i
                                labels=next(st for st in fitted.stages
                                            if getattr(st, "getOutputCol", None) and st.getOutputCol() == "label").labels)
         return PipelineModel(stages=fitted.stages + [decode]), True
-    model = RandomForestRegressor(numTrees=trees, maxDepth=depth, seed=7, labelCol=target, featuresCol="features")
+    model = _regressor(algorithm, target, trees, depth)
     fitted = Pipeline(stages=[recipe, fill_text, *indexers, encoder, assembler, model]).fit(train)
     return fitted, False
 

@@ -120,3 +120,22 @@ def test_svd_factors_match_numpy(spark):
     gram_got = np.array([[got[a] @ got[b] for b in names] for a in names])
     gram_want = want @ want.T
     assert np.allclose(gram_got, gram_want, rtol=1e-6, atol=1e-8)
+
+
+def test_auto_train_algorithms(spark):
+    from quanta.plans.severity import auto_train
+    rng = np.random.default_rng(1)
+    rows = []
+    for i in range(300):
+        x = float(rng.normal())
+        cls = 0 if x < -0.5 else (1 if x < 0.5 else 2)
+        rows.append((i, x, "a" if i % 2 else None, cls, 3.0 * x + float(rng.normal(0, 0.1))))
+    df = spark.createDataFrame(rows, "case_id long, x double, t string, severity long, y double")
+    for algorithm in ["boosted_trees", "logistic_regression", "decision_tree"]:
+        model, is_cls = auto_train(df.drop("y"), "severity", trees=5, depth=3, algorithm=algorithm)
+        pred = model.transform(df.withColumn("_target_text", F.col("severity").cast("string")))
+        acc = pred.where(F.col("predicted_text").cast("long") == F.col("severity")).count() / 300
+        assert is_cls and acc > 0.8, algorithm
+    model, is_cls = auto_train(df.drop("severity"), "y", algorithm="linear_regression")
+    err = model.transform(df).select(F.avg(F.abs(F.col("prediction") - F.col("y")))).first()[0]
+    assert not is_cls and err < 0.2
