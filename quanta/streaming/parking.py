@@ -145,10 +145,15 @@ def _upsert(serving: str):
     return write
 
 
-def run_price_stream(spark: SparkSession, source: str, serving: str, quarantine: str, checkpoint: str,
-                     file_glob: str | None = None, available_now: bool = True):
-    """Start the quarantine and price streams; with ``available_now`` run them to completion."""
-    parsed = parse_messages(read_sensor_stream(spark, source, file_glob))
+def run_price_stream(spark: SparkSession, source: str | None, serving: str, quarantine: str, checkpoint: str,
+                     file_glob: str | None = None, available_now: bool = True, fmt: str = "parquet",
+                     options: dict | None = None):
+    """Start the quarantine and price streams; with ``available_now`` run them to completion.
+
+    Otherwise both run as continuous 250 ms micro-batch streams and the two
+    StreamingQuery handles are returned for the caller to manage.
+    """
+    parsed = parse_messages(read_sensor_stream(spark, source, file_glob, fmt, options))
     trigger = {"availableNow": True} if available_now else {"processingTime": "250 milliseconds"}
     q_bad = (invalid_messages(parsed).writeStream.format("parquet").option("path", quarantine)
              .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(**trigger).start())
