@@ -91,3 +91,16 @@ def test_severity_model_and_scoring_beat_the_majority_class(spark, sf01):
     hits = joined.where("predicted_severity = severity").count()
     top = distinct.groupBy("severity").count().orderBy("count", ascending=False).first()["count"]
     assert hits >= top
+
+
+def test_click_model_report_on_rows_with_nulls(spark, odd):
+    from quanta.plans import ctr
+    rows = {r.row_label: r for r in ctr.ctr_click_model(spark, odd).collect()}
+    assert set(rows) == {"0", "1", "macro avg", "weighted avg", "accuracy"}
+    dedup = clicks.distinct_impressions(spark, odd).count()
+    assert rows["0"].support + rows["1"].support == rows["accuracy"].support
+    assert 0.29 * dedup <= rows["accuracy"].support <= 0.31 * dedup
+    for r in rows.values():
+        for v in (r.precision, r.recall, r.f1):
+            assert v is None or 0.0 <= v <= 1.0
+    assert rows["accuracy"].precision is None and rows["macro avg"].f1 > 0.5
