@@ -32,13 +32,14 @@ def parse_messages(df: DataFrame, value: str = "value") -> DataFrame:
 
     Checks in order: 'fields' (exactly four comma-separated fields), 'lot'
     (field 0, trimmed, single quotes stripped, is 1, 2 or 3), 'time'
-    (field 2, trimmed, is an ISO date-time, read as UTC).
+    (field 2, trimmed, is an ISO date-time, read as UTC whatever the
+    session time zone).
     """
     parts = F.split(F.col(value), ",", -1)
     lot_text = F.regexp_replace(F.trim(F.get(parts, 0)), r"^'+|'+$", "")
     lot = lot_text.try_cast("int")
     time_text = F.trim(F.get(parts, 2))
-    event_time = F.when(time_text.rlike(ISO_DATETIME), time_text.try_cast("timestamp"))
+    event_time = F.when(time_text.rlike(ISO_DATETIME), F.concat(time_text, F.lit("Z")).try_cast("timestamp"))
     spot = F.trim(F.get(parts, 1)).try_cast("int")
     out = df.select("*", F.size(parts).alias("_fields"), lot.alias("lot_id"), spot.alias("spot_id"),
                     event_time.alias("event_time"), (F.trim(F.get(parts, 3)) == F.lit("True")).alias("occupied"))

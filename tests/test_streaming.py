@@ -37,3 +37,14 @@ def test_validation_reasons(spark):
     assert got[1] == (None, True)
     assert got[4] == (None, False)
     assert [got[i][0] for i in [2, 3, 5, 6, 7, 8]] == ["fields", "fields", "lot", "time", "fields", "fields"]
+
+
+def test_event_times_are_utc_in_any_session_time_zone(spark):
+    df = spark.createDataFrame([(1, "1, 5, 2024-03-04T08:00:00, True")], "msg_offset long, value string")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        epoch = pk.parse_messages(df).selectExpr("unix_micros(event_time) AS us").first().us
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert epoch == 1709539200 * 1_000_000
