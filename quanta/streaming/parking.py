@@ -97,8 +97,10 @@ def canonical_events(feed: DataFrame) -> DataFrame:
     """Valid messages with an integer spot in one canonical text line, one row per distinct line."""
     valid = valid_messages(parse_messages(feed)).where(F.col("spot_id").isNotNull())
     flag = F.when(F.col("occupied"), F.lit("True")).otherwise(F.lit("False"))
-    line = F.concat_ws(", ", F.col("lot_id").cast("string"), F.col("spot_id").cast("string"),
-                       F.date_format("event_time", TIME_FORMAT), flag)
+    # date_format renders in the session zone; shift so the text shows UTC wall time.
+    zone = feed.sparkSession.conf.get("spark.sql.session.timeZone")
+    utc_text = F.date_format(F.to_utc_timestamp("event_time", zone), TIME_FORMAT)
+    line = F.concat_ws(", ", F.col("lot_id").cast("string"), F.col("spot_id").cast("string"), utc_text, flag)
     return (valid.select("event_time", "lot_id", "spot_id", "occupied", line.alias("line"))
                  .dropDuplicates(["line"]))
 

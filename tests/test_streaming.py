@@ -48,3 +48,14 @@ def test_event_times_are_utc_in_any_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert epoch == 1709539200 * 1_000_000
+
+
+def test_published_lines_show_utc_time_in_any_session_time_zone(spark):
+    df = spark.createDataFrame([(1, "'2', 41, 2024-03-04T08:00:00.123456, True ")], "msg_offset long, value string")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        line = pk.canonical_events(df).first().line
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert line == "2, 41, 2024-03-04T08:00:00.123456, True"
