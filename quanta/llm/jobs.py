@@ -5,9 +5,16 @@ Every job takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .lines import drop_site_boilerplate
+from .mixing import mix_sources
+from .sharding import shard_plan
 from .simhash import near_duplicates
+from .tokens import token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,3 +24,24 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(_table(spark, data_dir, "documents"), shingle=3, max_bits=2)
+
+
+def document_boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that its source repeats across documents."""
+    return drop_site_boilerplate(_table(spark, data_dir, "documents"), F.col("source"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in eight shards of near equal bytes."""
+    return shard_plan(_table(spark, data_dir, "documents"), shards=8)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document; ``tokenizer_dir`` defaults to the environment's ``TOKENIZER_DIR``."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_counts(_table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json", limit=512)
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document a mix of the sources by weight takes."""
+    return mix_sources(_table(spark, data_dir, "documents"), weights=(3, 1, 2), share=1.5, max_repeat=2.0)
