@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from .lines import drop_site_boilerplate
 from .mixing import mix_sources
+from .outliers import quality_verdicts
 from .sharding import shard_plan
 from .simhash import near_duplicates
 from .tokens import token_counts
@@ -45,3 +46,8 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document a mix of the sources by weight takes."""
     return mix_sources(_table(spark, data_dir, "documents"), weights=(3, 1, 2), share=1.5, max_repeat=2.0)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality statistics of every document, and whether the rules keep it."""
+    return quality_verdicts(_table(spark, data_dir, "documents"))
