@@ -10,12 +10,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .contamination import find_leaks
 from .lines import drop_site_boilerplate
 from .mixing import mix_sources
 from .outliers import quality_verdicts
 from .sharding import shard_plan
 from .simhash import near_duplicates
 from .tokens import token_counts
+from .toxicity import score_toxicity, train_toxicity
+
+
+HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +56,15 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality statistics of every document, and whether the rules keep it."""
     return quality_verdicts(_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones; the others are marked held out."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = train_toxicity(docs, labels.where(f"not ({HELD_OUT})"))
+    return score_toxicity(docs, model).withColumn("held_out", F.expr(HELD_OUT))
+
+
+def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which items of the benchmark."""
+    return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.store import write_table
-from .text import BLANKS, text_key
+from .text import BLANKS, text_key, write_summary
 
 
 def _has_words(line: Column) -> Column:
@@ -35,8 +34,8 @@ def drop_site_boilerplate(pages: DataFrame, site: Column, id_col: str = "doc_id"
     seen = rows.select("site_key", F.explode(F.array_distinct(F.transform(F.filter("lines", _has_words), key)))
                                     .alias("line"))
     holding = seen.groupBy("site_key", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
-    totals = write_table(rows.groupBy("site_key").agg(F.count(F.lit(1)).alias("pages")), "site-pages")
-    repeated = write_table(holding.join(totals, "site_key").where(F.col("n") > max_share * F.col("pages"))
+    totals = write_summary(rows.groupBy("site_key").agg(F.count(F.lit(1)).alias("pages")), "site-pages")
+    repeated = write_summary(holding.join(totals, "site_key").where(F.col("n") > max_share * F.col("pages"))
                                   .groupBy("site_key").agg(F.collect_list("line").alias("repeated")), "site-lines")
     joined = rows.join(repeated, "site_key", "left")
     kept = F.when(F.col("repeated").isNull(), F.col("lines")).otherwise(

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.store import write_table
-from .text import words
+from .text import words, write_summary
 
 #: Multipliers of the index permutations: primes, of which one that doesn't divide the number of blocks is taken.
 PRIMES = (1_000_003, 1_000_033, 1_000_037)
-SECTION_ROWS = 10_000
+SECTION_ROWS = 1_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max_repeat: float) -> DataFrame:
@@ -59,7 +59,8 @@ def drawn_blocks(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     runs = (sources.where("source_size > 0").withColumn("n_slots", n_slots).where("n_slots > 0")
                    .withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), last_run))))
     first = F.col("run") * SECTION_ROWS
-    slots = (runs.repartition("source_key", "run")
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few rows that grow to many
+    slots = (runs.repartition(tasks, "source_key", "run")
                  .withColumn("slot", F.explode(F.sequence(first, F.least(first + SECTION_ROWS, F.col("n_slots")) - 1))))
     turn = F.floor(F.col("slot") / F.col("n_blocks"))
     return slots.select(
@@ -89,7 +90,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = rows.withColumn("section", F.pmod(F.xxhash64("id", "text_hash"), F.lit(sections)))
     by_section = write_table(rows.groupBy("source_key", "section").agg(F.sum("size").alias("words")), "mix-sections")
     sizes = by_section.groupBy("source_key").agg(F.sum("words").alias("source_size"))
-    sources = write_table(source_targets(sizes, weights, share, max_repeat)
+    sources = write_summary(source_targets(sizes, weights, share, max_repeat)
                           .withColumn("n_blocks", F.ceil(F.col("source_size") / block_words)), "mix-sources")
 
     before = Window.partitionBy("source_key").orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
@@ -109,7 +110,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     parts = placed.where("size > 0").withColumn("block", F.explode(blocks))
     overlap = F.least(end, (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words)
     picked = drawn_blocks(sources, shards, seed).groupBy("source_key", "block").agg(F.count(F.lit(1)).alias("times"))
-    taken = (parts.select("row", "source_key", "block", overlap.alias("words")).join(picked, ["source_key", "block"])
+    taken = (parts.select("row", "source_key", "block", overlap.alias("words"))
+                  .join(picked.hint("merge"), ["source_key", "block"])  # its size isn't known from the few rows it grows from
                   .groupBy("row").agg(F.sum(F.col("words") * F.col("times")).alias("taken")))
     return (placed.join(taken, "row", "left").join(sources, "source_key")
                   .select(F.col("id").alias(id_col), "size", "source_size", "target",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import write_table
-from .text import BLANKS, words
+from .text import BLANKS, words, write_summary
 
 SYMBOL = "[#*$%&|<>]"
 WINDOW = 8
@@ -118,15 +118,15 @@ def robust_distance(rows: DataFrame, inner: float = 0.75, steps: int = 3) -> Dat
     """
     size = len(NAMES)
     widen = inner / chi_square_share(chi_square_quantile(inner, size), size + 2)
-    medians = write_table(rows.groupBy("group").agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"m_{a}") for a in NAMES]),
+    medians = write_summary(rows.groupBy("group").agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"m_{a}") for a in NAMES]),
                           "outlier-medians")
     off = rows.join(medians, "group").withColumn(
         "distance", sum(((F.col(a) - F.col(f"m_{a}")) / FEATURES[a][1]) ** 2 for a in NAMES)).select(*rows.columns, "distance")
     for _ in range(steps + 1):
-        limits = write_table(off.groupBy("group").agg(F.percentile_approx("distance", inner, 1000).alias("limit")),
+        limits = write_summary(off.groupBy("group").agg(F.percentile_approx("distance", inner, 1000).alias("limit")),
                              "outlier-limits")
         nearest = off.join(limits, "group").where(F.col("distance") <= F.col("limit"))
-        estimates = write_table(_factored(_moments(nearest), widen), "outlier-estimates")
+        estimates = write_summary(_factored(_moments(nearest), widen), "outlier-estimates")
         off = _distance(rows, estimates)
     return off
 
