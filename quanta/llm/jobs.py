@@ -18,6 +18,7 @@ from .sharding import shard_plan
 from .simhash import near_duplicates
 from .tokens import token_counts
 from .toxicity import score_toxicity, train_toxicity
+from .wrappers import extract_main_text
 
 
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
@@ -68,3 +69,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold which items of the benchmark."""
     return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_main_text(_table(spark, data_dir, "pages"))
