@@ -46,26 +46,25 @@ def sentences(text: str | None) -> list[str]:
     return [s for s in SENTENCE_END.split((text or "").lower()) if WORD.search(s)]
 
 
-def fit_noisy_or(bags: list[tuple[int, int, list[list[int]]]], size: int, steps: int = 300, rate: float = 0.2,
-                 decay: float = 3e-5, bias: float = BIAS) -> tuple[np.ndarray, float]:
-    """Weights for ``size`` features from ``(label, sentences, feature ids of those that have any)`` per document.
-
-    The bias stays where it is: a sentence in which nothing telling occurs is
-    clean, however many of them a long document has.  Both classes weigh the same.
+def fit_noisy_or(label: np.ndarray, n_sentences: np.ndarray, doc: np.ndarray, lengths: np.ndarray, ids: np.ndarray,
+                 size: int, steps: int = 300, rate: float = 0.2, decay: float = 3e-5,
+                 bias: float = BIAS) -> tuple[np.ndarray, float]:
+    """Weights for ``size`` features.
+
+    ``label`` and ``n_sentences`` describe documents; ``doc`` and ``lengths``
+    the sentences that have features: their document and how many of ``ids``
+    are theirs.  The bias stays where it is: a sentence in which nothing
+    telling occurs is clean, however many of them a long document has.  Both
+    classes weigh the same.
     """
-    label = np.array([b[0] for b in bags])
-    flat = [(doc, ids) for doc, (_, _, found) in enumerate(bags) for ids in found]
-    doc = np.array([d for d, _ in flat], np.int64)
-    lengths = np.array([len(ids) for _, ids in flat], np.int64)
-    ids = np.array([i for _, found in flat for i in found], np.int64)
-    sentence = np.repeat(np.arange(len(flat)), lengths)
-    plain = np.array([n - len(found) for _, n, found in bags]) * np.log1p(np.exp(bias))
+    sentence = np.repeat(np.arange(len(doc)), lengths)
+    plain = (n_sentences - np.bincount(doc, minlength=len(label))) * np.log1p(np.exp(bias))
     share = np.where(label == 1, 0.5 / max(1, label.sum()), 0.5 / max(1, (1 - label).sum()))
     weights, first, second = np.zeros(size), np.zeros(size), np.zeros(size)
     for step in range(1, steps + 1):
-        z = bias + np.bincount(sentence, weights[ids], len(flat))
+        z = bias + np.bincount(sentence, weights[ids], len(doc))
         p = 1 / (1 + np.exp(-z))
-        clean = np.exp(-plain - np.bincount(doc, np.logaddexp(0, z), len(bags)))      # no sentence is toxic
+        clean = np.exp(-plain - np.bincount(doc, np.logaddexp(0, z), len(label)))      # no sentence is toxic
         blame = np.where(label == 1, -clean / np.maximum(1 - clean, 1e-9), 1.0) * share
         slope = np.bincount(ids, (blame[doc] * p)[sentence], size) + decay * weights
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope ** 2
@@ -113,13 +112,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
             found = []
             for text, label in zip(rows["text"], rows["label"]):
                 split = sentences(text)
-                ids = [sorted(place[f] for f in features(s) if f in place) for s in split]
-                found.append((label, len(split), [x for x in ids if x]))
-            yield pd.DataFrame(found, columns=["label", "n", "found"])
-
-    bags = [(r["label"], r["n"], r["found"]) for r in
-            sample.select("text", "label").mapInPandas(encoded, "label int, n int, found array<array<int>>").collect()]
-    weights, bias = fit_noisy_or(sorted(bags), len(names))
+                ids = [x for s in split if (x := sorted(place[f] for f in features(s) if f in place))]
+                lengths = np.array([len(x) for x in ids], np.int32)
+                found.append((label, len(split), lengths.tobytes(), np.array([i for x in ids for i in x], np.int32).tobytes()))
+            yield pd.DataFrame(found, columns=["label", "n", "lengths", "ids"])
+
+    bags = (sample.select("text", "label").mapInPandas(encoded, "label int, n int, lengths binary, ids binary")
+                  .toPandas().sort_values(["label", "n", "lengths", "ids"]))
+    lengths = [np.frombuffer(x, np.int32) for x in bags["lengths"]]
+    weights, bias = fit_noisy_or(bags["label"].to_numpy(), bags["n"].to_numpy(),
+                                 np.repeat(np.arange(len(bags)), [len(x) for x in lengths]), np.concatenate(lengths),
+                                 np.frombuffer(b"".join(bags["ids"]), np.int32), len(names))
     return ToxicityModel({f: float(w) for f, w in zip(names, weights) if abs(w) > 0.01}, bias)
 
 
