@@ -18,8 +18,11 @@ def parking_price_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sensor stream to completion and return the priced lot-window rows it served."""
     base = job_dir(spark, "parking_stream")
     serving, quarantine = f"{base}/serving", f"{base}/quarantine"
-    pk.run_price_stream(spark, data_dir, serving, quarantine, f"{base}/checkpoints", file_glob="sensor_feed.parquet")
-    return pk.priced_windows(pk.read_serving_counts(spark, serving))
+    table = f"{data_dir}/sensor_feed.parquet"
+    # A stream reads folders; a table in a single file is picked out of the one around it.
+    source, file_glob = (table, None) if pk.is_folder(spark, table) else (data_dir, "sensor_feed.parquet")
+    pk.run_price_stream(spark, source, serving, quarantine, f"{base}/checkpoints", file_glob=file_glob)
+    return pk.read_served_prices(spark, serving)
 
 
 _VALID_SQL = r"""

@@ -330,7 +330,7 @@ def _lag_split(spark, data_dir, fraction, lags):
     w = Window.partitionBy(KEY)
     rank = F.row_number().over(w.orderBy("position"))
     return (lagged.withColumn("_m", F.count(F.lit(1)).over(w)).withColumn("_r", rank)
-                  .withColumn("split", F.when(F.col("_r") <= F.floor(F.col("_m") * F.lit(fraction)), "train")
+                  .withColumn("split", F.when(F.col("_r") <= F.floor(F.round(F.col("_m") * F.lit(fraction), 6)), "train")
                               .otherwise("test")))
 
 

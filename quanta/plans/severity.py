@@ -90,7 +90,7 @@ def auto_train(train: DataFrame, target: str = TARGET, trees: int = 50, depth: i
     fill_text = RecipeModel(_text_fill_steps(text))
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in text]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in text], outputCols=[f"{c}_vec" for c in text],
-                            dropLast=True, handleInvalid="keep")
+                            dropLast=True, handleInvalid="error")
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in text], outputCol="features")
     if is_classification(train, target):
         label = StringIndexer(inputCol="_target_text", outputCol="label", stringOrderType="alphabetAsc")

@@ -15,7 +15,7 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as a folder of CSV files with a header and no index column."""
-    df.write.mode("overwrite").options(**{k: v for k, v in CSV_OPTIONS.items() if k != "mode"}).csv(path)
+    df.write.mode("overwrite").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).options(**{k: v for k, v in CSV_OPTIONS.items() if k != "mode"}).csv(path)
     return path
 
 

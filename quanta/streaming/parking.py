@@ -144,7 +144,8 @@ def _upsert(serving: str):
         # per batch and the newest batch per key, so replays never double
         # count and nothing is ever overwritten or deleted.
         attempt = f"t{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
-        batch.write.parquet(f"{serving}/batch_id={batch_id}/attempt={attempt}")
+        rate, price = dynamic_price(F.col("cars"), CAPACITY)
+        batch.withColumns({"occrate": rate, "price": price}).write.parquet(f"{serving}/batch_id={batch_id}/attempt={attempt}")
     return write
 
 
@@ -177,6 +178,24 @@ def read_serving_counts(spark: SparkSession, serving: str) -> DataFrame:
     return latest.select("lot_id", "window_start", "r.window_end", "r.messages", "r.cars")
 
 
+def read_served_prices(spark: SparkSession, serving: str) -> DataFrame:
+    """Latest priced row per lot of every window in which all lots reported, as the stream wrote it."""
+    rows = spark.read.parquet(serving)
+    latest = rows.groupBy("lot_id", "window_start").agg(
+        F.max_by(F.struct("window_end", F.col("cars").cast("bigint").alias("cars"), "occrate", "price"),
+                 F.struct("batch_id", "attempt")).alias("r"))
+    complete = (rows.groupBy("window_start").agg(F.count_distinct("lot_id").alias("_lots"))
+                    .where(F.col("_lots") == len(LOTS)).select("window_start"))
+    return latest.join(complete, "window_start", "left_semi").select(
+        F.col("lot_id").cast("int").alias("lot_id"), "window_start", "r.*")
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of part files, on any file system that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
+
+
 def lot_status(prices: DataFrame, lots=LOTS) -> DataFrame:
     """Latest emitted window per requested lot; nulls for a lot with none."""
     latest = prices.groupBy("lot_id").agg(F.max_by(F.struct("window_end", "occrate", "price"), "window_end").alias("r"))
