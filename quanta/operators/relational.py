@@ -9,15 +9,13 @@ are bounded statistics (counts, a few order statistics, histogram buckets).
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-
-LONG_MIN = -(2 ** 63)
-LONG_MAX = 2 ** 63 - 1
+from ..sources.store import write_table
 
 
 def _cols(cols) -> list[Column]:
@@ -155,106 +153,67 @@ def bin_edges(spark, bins: int, lo: Column, hi: Column) -> DataFrame:
 # Exact order statistics without holding a column in one task
 # --------------------------------------------------------------------------
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    accuracy: int = 20000, band_limit: int = 1_000_000) -> dict[str, list]:
+def values_at_ranks(values: DataFrame, group: str, value: str, ranks: Callable[[object, int], Sequence[int]]) -> dict:
+    """``{(group, rank): value}`` for the 0-based ranks that ``ranks(group, rows)`` asks for.
+
+    Rows are counted per distinct value, so ties cost nothing; the distinct
+    values are range-partitioned in order, and the row counts of the parts
+    tell which part holds a rank.  Only those parts are read again.
+    """
+    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    parts = write_table(counts.repartitionByRange(group, value).withColumn("_part", F.spark_partition_id()),
+                        "ordered-values")
+    sizes: dict = {}
+    for g, part, n in parts.groupBy(group, "_part").agg(F.sum("_n")).collect():
+        sizes.setdefault(g, []).append((part, n))
+    wanted = {}
+    for g, found in sizes.items():
+        asked, start = sorted(set(ranks(g, sum(n for _, n in found)))), 0
+        for part, n in sorted(found):
+            inside = [r - start for r in asked if start <= r < start + n]
+            if inside:
+                wanted[g, part] = (start, inside)
+            start += n
+    if not wanted:
+        return {}
+    upto = F.sum("_n").over(Window.partitionBy(group, "_part").orderBy(value))
+    held = F.lit(False)
+    for (g, part), (_, inside) in wanted.items():
+        hit = F.lit(False)
+        for r in inside:
+            hit = hit | ((F.col("_upto") > r) & (F.col("_upto") - F.col("_n") <= r))
+        held = held | ((F.col(group) == F.lit(g)) & (F.col("_part") == part) & hit)
+    read = parts.where(F.col("_part").isin(sorted({part for _, part in wanted})))
+    out = {}
+    for row in read.withColumn("_upto", upto).where(held).collect():
+        start, inside = wanted[row[group], row["_part"]]
+        out |= {(row[group], start + r): row[value] for r in inside if row["_upto"] - row["_n"] <= r < row["_upto"]}
+    return out
+
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
     """Exact interpolated quantiles (position p (n - 1), 0-based) per column.
 
-    Spark's exact ``percentile`` keeps every distinct value of a column in a
-    single buffer.  Here each needed order statistic is bracketed with
-    ``percentile_approx`` and verified with exact counts; the bracket shrinks
-    by about ``accuracy / 6`` per round until it holds at most ``band_limit``
-    values, which are then ranked exactly (one small sort per bracket).
     Returns ``{column: [quantile per prob]}``; None for an all-null column.
     """
-    counts = df.agg(*[F.count(c).alias(c) for c in cols]).first().asDict()
-    targets = []          # [col, rank, offset, m, lo, hi]
-    plan = {}
-    for c in cols:
-        n = counts[c]
-        for p in probs:
-            if n == 0:
-                plan[(c, p)] = None
-                continue
-            pos = p * (n - 1)
-            r_lo, r_hi = int(math.floor(pos)), int(math.ceil(pos))
-            plan[(c, p)] = (r_lo, r_hi, pos - r_lo)
-            for r in {r_lo, r_hi}:
-                if not any(t[0] == c and t[1] == r for t in targets):
-                    targets.append([c, r, 0, n, None, None])
-
-    def in_range(t):
-        x = F.col(t[0])
-        cond = x.isNotNull()
-        if t[4] is not None:
-            cond = cond & (x >= F.lit(t[4])) & (x <= F.lit(t[5]))
-        return cond
-
-    eps = 3.0 / accuracy
-    for _ in range(12):
-        pending = [t for t in targets if t[3] > band_limit]
-        if not pending:
-            break
-        aggs = []
-        for i, t in enumerate(pending):
-            rel = (t[1] - t[2]) / t[3]
-            fr = [max(0.0, rel - eps), min(1.0, rel + eps)]
-            aggs.append(F.percentile_approx(F.when(in_range(t), F.col(t[0])), F.array(*map(F.lit, fr)),
-                                            accuracy).alias(f"b{i}"))
-        brackets = df.agg(*aggs).first()
-        checks = []
-        for i, t in enumerate(pending):
-            lo, hi = brackets[f"b{i}"]
-            x = F.col(t[0])
-            checks.append(F.count_if(in_range(t) & (x < F.lit(lo))).alias(f"lt{i}"))
-            checks.append(F.count_if(in_range(t) & (x >= F.lit(lo)) & (x <= F.lit(hi))).alias(f"in{i}"))
-        got = df.agg(*checks).first()
-        widened = False
-        for i, t in enumerate(pending):
-            lo, hi = brackets[f"b{i}"]
-            lt, inside = got[f"lt{i}"], got[f"in{i}"]
-            local = t[1] - t[2]
-            if lt <= local < lt + inside:
-                t[2] += lt
-                t[3] = inside
-                t[4], t[5] = lo, hi
-            else:
-                widened = True
-        if widened:
-            eps *= 4
-
-    if not targets:
-        return {c: [None] * len(probs) for c in cols}
-    # Targets of one column that share a bracket share one band, ranked once.
-    groups: dict[tuple, list[int]] = {}
-    for i, t in enumerate(targets):
-        groups.setdefault((t[0], t[4], t[5]), []).append(i)
-    tagged, wanted = [], []
-    for g, (key, members) in enumerate(groups.items()):
-        t = targets[members[0]]
-        tagged.append(F.when(in_range(t), F.struct(F.lit(g).alias("t"), F.col(t[0]).cast("double").alias("v"))))
-        wanted.append((g, sorted({targets[i][1] - targets[i][2] for i in members})))
-    bands = df.select(F.explode(F.array(*tagged)).alias("e")).where(F.col("e").isNotNull()).select("e.*")
-    want = F.create_map(*[x for g, ks in wanted for x in (F.lit(g), F.array(*[F.lit(k) for k in ks]))])
-    ranked = (bands.withColumn("k", F.row_number().over(Window.partitionBy("t").orderBy("v")) - 1)
-                   .where(F.array_contains(F.element_at(want, F.col("t")), F.col("k"))))
-    by_rank = {(row["t"], row["k"]): row["v"] for row in ranked.collect()}
-    group_of = {i: g for g, (_, members) in enumerate(groups.items()) for i in members}
-    found = {i: by_rank[(group_of[i], t[1] - t[2])] for i, t in enumerate(targets)}
-    value = {(t[0], t[1]): found[i] for i, t in enumerate(targets)}
+    cells = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v"))
+                                          for c in cols])).alias("x")).select("x.*").where("v is not null")
+    rows = {}
 
-    out = {}
-    for c in cols:
-        row = []
-        for p in probs:
-            spec = plan[(c, p)]
-            if spec is None:
-                row.append(None)
-                continue
-            r_lo, r_hi, frac = spec
-            a, b = value[(c, r_lo)], value[(c, r_hi)]
-            row.append(a + (b - a) * frac if frac else a)
-        out[c] = row
-    return out
+    def ranks(c: str, n: int) -> list[int]:
+        rows[c] = n
+        return [r for p in probs for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))]
+
+    found = values_at_ranks(cells, "c", "v", ranks)
+
+    def quantile(c: str, p: float) -> float | None:
+        if c not in rows:
+            return None
+        at = p * (rows[c] - 1)
+        a, b = found[c, math.floor(at)], found[c, math.ceil(at)]
+        return a + (b - a) * (at - math.floor(at)) if a != b else a
+
+    return {c: [quantile(c, p) for p in probs] for c in cols}
 
 
 def iqr_fences(df: DataFrame, cols: Sequence[str], factor: float = 1.5) -> dict[str, tuple]:
@@ -275,48 +234,26 @@ def iqr_fences(df: DataFrame, cols: Sequence[str], factor: float = 1.5) -> dict[
 # Exact seeded sampling: the k rows with the smallest hash
 # --------------------------------------------------------------------------
 
-def smallest_by_hash(df: DataFrame, keys: Sequence[str], k: int, seed: int = 0,
-                     buckets: int = 4096, band_limit: int = 1_000_000) -> DataFrame:
+def smallest_by_hash(df: DataFrame, keys: Sequence[str], k: int, seed: int = 0) -> DataFrame:
     """Exactly the ``k`` rows with the smallest seeded hash of ``keys``.
 
-    A random subset of exact size that reruns reproduce.  The k-th hash is
-    found by histogram refinement: each round counts rows per hash bucket (a
-    few thousand groups), keeps the bucket that holds the k-th row and
-    recurses into it, until at most ``band_limit`` rows remain; those are
-    ordered to find the exact cut.  ``keys`` must identify rows uniquely.
+    A random subset of exact size that reruns reproduce.  Rows are counted by
+    the first 16 bits of their hash; the slice that holds the k-th row is
+    then ordered to find the exact cut.  ``keys`` must identify rows uniquely.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in keys])
-    hashed = df.withColumn("_h", h)
-    n = hashed.count()
-    if k >= n:
-        return hashed.drop("_h")
-    if k <= 0:
-        return hashed.where(F.lit(False)).drop("_h")
-    lo, hi, below, m = LONG_MIN, LONG_MAX, 0, n
-    for _ in range(16):
-        if m <= band_limit or lo == hi:
+    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in keys]))
+    first_bits = F.shiftright("_h", 48)
+    below = 0
+    for part, n in sorted(hashed.groupBy(first_bits).count().collect()):
+        if below + n >= k:
             break
-        span = float(hi) - float(lo)
-        bucket = F.least(F.floor((F.col("_h").cast("double") - F.lit(float(lo))) / F.lit(span) * buckets),
-                         F.lit(buckets - 1)).cast("int")
-        hist = (hashed.where(F.col("_h").between(lo, hi))
-                      .groupBy(bucket.alias("b"))
-                      .agg(F.count(F.lit(1)).alias("n"), F.min("_h").alias("lo"), F.max("_h").alias("hi"))
-                      .orderBy("b").collect())
-        need = k - below
-        run = 0
-        for row in hist:
-            if run + row["n"] >= need:
-                lo, hi, m = row["lo"], row["hi"], row["n"]
-                below += run
-                break
-            run += row["n"]
-    need = k - below
-    order = [F.col("_h")] + [F.col(c) for c in keys]
-    cut = (hashed.where(F.col("_h").between(lo, hi)).select(*order)
-                 .orderBy(*order).offset(need - 1).limit(1).first())
-    names = ["_h"] + list(keys)
-    cut_struct = F.struct(*[F.lit(v).alias(nm) for v, nm in zip(cut, names)])
-    chosen = (F.col("_h") < F.lit(lo)) | (
-        F.col("_h").between(lo, hi) & (F.struct(*[F.col(nm) for nm in names]) <= cut_struct))
-    return hashed.where(chosen).drop("_h")
+        below += n
+    else:
+        return df
+    if k <= 0:
+        return df.where(F.lit(False))
+    place = F.struct("_h", *keys)
+    inside = hashed.where(first_bits == part).select(F.lit(0).alias("_all"), place.alias("_place"))
+    cut = values_at_ranks(inside, "_all", "_place", lambda _, n: [k - below - 1])[0, k - below - 1]
+    last = F.struct(*[F.lit(v).cast(hashed.schema[c].dataType).alias(c) for c, v in cut.asDict().items()])
+    return hashed.where((first_bits < part) | ((first_bits == part) & (place <= last))).drop("_h")

@@ -52,34 +52,47 @@ def heatmap_2d(df: DataFrame, x: str, y: str, bins: int = 10,
     return binned.groupBy(x_bin, y_bin).agg(F.count(F.lit(1)).alias(count), *aggs)
 
 
+def value_counts_by(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
+    """``(by, v, n)``: rows per group and non-null value, all that order statistics of few distinct values need."""
+    return df.where(F.col(col).isNotNull()).groupBy(*by, F.col(col).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def box_stats(df: DataFrame, col: str, by: Sequence[str], factor: float = 1.5) -> DataFrame:
     """Quartiles, whiskers and outlier count per group.
 
-    Quartiles use Spark's exact ``percentile`` per group, whose buffer holds
-    one entry per distinct value: right for counts and other small integer
-    domains.  Whiskers need a second pass, a join of the per-group fences
-    back to the rows (null-safe, so a null group is its own box).
+    Rows are first counted per group and value, and everything else comes
+    from those counts: right for counts and other small integer domains.  A
+    null group is its own box.
+    """
+    counts = value_counts_by(df, col, by)
+    quartiles = F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n"))
+    boxes = counts.groupBy(*by).agg(quartiles.alias("q"), F.collect_list(F.struct("v", "n")).alias("held"))
+    q1, q3 = F.col("q")[0], F.col("q")[2]
+    inside = lambda x: (x["v"] >= q1 - factor * (q3 - q1)) & (x["v"] <= q3 + factor * (q3 - q1))
+    within = F.transform(F.filter("held", inside), lambda x: x["v"])
+    outliers = F.aggregate(F.filter("held", lambda x: ~inside(x)), F.lit(0).cast("long"), lambda total, x: total + x["n"])
+    return boxes.select(*by, q1.alias("q1"), F.col("q")[1].alias("median"), q3.alias("q3"),
+                        F.array_min(within).alias("lower_whisker"), F.array_max(within).alias("upper_whisker"),
+                        outliers.alias("outliers"))
+
+
+def letter_values(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
+    """``(by, depth, lower, upper, outside)``: the quantiles 0.5^depth and 1 - 0.5^depth of each group.
+
+    Depths go from the median (1) to where about four rows lie beyond a
+    value, at least to the quartiles (2); ``outside`` counts the rows beyond
+    both.  Like :func:`box_stats` it works on rows per distinct value.
     """
-    x = F.col(col)
-    quart = (df.where(x.isNotNull()).groupBy(*by)
-               .agg(F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")))
-    fences = quart.select(*by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                          F.col("_q")[2].alias("q3"))
-    fences = (fences.withColumn("_lo", F.col("q1") - factor * (F.col("q3") - F.col("q1")))
-                    .withColumn("_hi", F.col("q3") + factor * (F.col("q3") - F.col("q1"))))
-    renamed = fences.select(*[F.col(b).alias(f"_k_{b}") for b in by], "q1", "median", "q3", "_lo", "_hi")
-    cond = None
-    for b in by:
-        c = df[b].eqNullSafe(renamed[f"_k_{b}"])
-        cond = c if cond is None else cond & c
-    joined = df.where(x.isNotNull()).join(renamed, cond)
-    v = x.cast("double")
-    inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
-    return (joined.groupBy(*by)
-                  .agg(F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
-                       F.min(F.when(inside, v)).alias("lower_whisker"),
-                       F.max(F.when(inside, v)).alias("upper_whisker"),
-                       F.count_if(~inside).alias("outliers")))
+    depths = range(1, 62)       # a 64-bit count halves 62 times
+    tails = F.array(*[F.lit(q) for d in depths for q in (0.5 ** d, 1 - 0.5 ** d)])
+    groups = value_counts_by(df, col, by).groupBy(*by).agg(
+        F.percentile("v", tails, F.col("n")).alias("q"), F.collect_list(F.struct("v", "n")).alias("held"), F.sum("n").alias("rows"))
+    halvings = F.length(F.bin("rows")) - 1
+    at = groups.withColumn("depth", F.explode(F.sequence(F.lit(1), F.greatest(F.lit(2), halvings - 2))))
+    at = at.withColumns({"lower": F.get("q", 2 * F.col("depth") - 2), "upper": F.get("q", 2 * F.col("depth") - 1)})
+    beyond = F.filter("held", lambda x: (x["v"] < F.col("lower")) | (x["v"] > F.col("upper")))
+    return at.select(*by, "depth", "lower", "upper",
+                     F.aggregate(beyond, F.lit(0).cast("long"), lambda total, x: total + x["n"]).alias("outside"))
 
 
 def kernel_density(df: DataFrame, col: str, grid: Sequence[float], by: Sequence[str] = (),

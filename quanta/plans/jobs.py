@@ -188,6 +188,39 @@ SELECT category, count(*) AS postings, count(*) / sum(count(*)) OVER () AS share
 """
 
 
+AMOUNT = r"\$([0-9]+(?:,[0-9]+)*(?:\.[0-9]+)?)"
+
+
+def salary_range_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median of the lowest and of the highest pay offered in each role category, per year and per hour apart.
+
+    Pay in any other form than '$45,000.00/yr - $60,000.00/yr' is left out.
+    """
+    postings = read_table(spark, data_dir, "job_postings").select(*POSTING_COLUMNS, "salary").dropDuplicates()
+    pay, form = F.trim("salary"), F.lit(f"^{AMOUNT}/(yr|hr) - {AMOUNT}/\\2$")
+    dollars = lambda group: F.replace(F.regexp_extract(pay, f"^{AMOUNT}/(yr|hr) - {AMOUNT}", group), F.lit(",")).cast("double")
+    offered = postings.where(F.regexp_like(pay, form)).select(
+        classify_keywords(F.col("title")).alias("category"), F.substring(F.trim("salary"), -2, 2).alias("unit"),
+        dollars(1).alias("low"), dollars(3).alias("high"))
+    return offered.groupBy("category", "unit").agg(F.count(F.lit(1)).alias("postings"), F.median("low").alias("low"),
+                                                   F.median("high").alias("high"))
+
+
+SALARY_RANGE_BY_ROLE_SQL = r"""
+WITH d AS (SELECT DISTINCT title, company, location, date, trim(salary) AS pay, salary, seniority_level, description FROM job_postings),
+p AS (SELECT CASE WHEN contains(lower(title), 'anal') THEN 'Data Analyst' WHEN contains(lower(title), 'scien') THEN 'Data Scientist'
+                  WHEN contains(lower(title), 'ml') THEN 'Machine Learning'
+                  WHEN contains(lower(title), 'software') THEN 'Software Developer'
+                  WHEN contains(lower(title), 'engineer') THEN 'Data Engineer' ELSE 'Rest' END AS category,
+             right(pay, 2) AS unit, string_split(replace(replace(pay, ',', ''), '$', ''), ' - ') AS ends
+      FROM d WHERE regexp_full_match(pay, '\$[\d,]+(\.\d+)?/yr - \$[\d,]+(\.\d+)?/yr')
+                OR regexp_full_match(pay, '\$[\d,]+(\.\d+)?/hr - \$[\d,]+(\.\d+)?/hr'))
+SELECT category, unit, count(*) AS postings, median(CAST(string_split(ends[1], '/')[1] AS DOUBLE)) AS low,
+       median(CAST(string_split(ends[2], '/')[1] AS DOUBLE)) AS high
+FROM p GROUP BY category, unit
+"""
+
+
 def read_posting_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of postings CSV exports with an explicit schema, one row per data row."""
     df = read_csv(spark, folder, EXPORT_SCHEMA, file_column="source_file", multiline=True)

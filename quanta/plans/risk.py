@@ -15,7 +15,7 @@ from ..operators.relational import distinct_rows, top_k, top_k_per_group
 from ..operators.summaries import box_stats, eta_squared, group_mean_std, group_sum_share, histogram, pearson
 from ..session import job_dir
 from ..sources.csv import read_csv, write_csv
-from ..sources.rates import lookup_rates
+from ..sources.rates import RATE_MEASURES, lookup_rates, region_file
 from ..sources.store import write_table
 from ..sources.tables import SCHEMAS, read_table
 
@@ -289,6 +289,44 @@ def exposure_rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_rates(read_table(spark, data_dir, "exposure_rates"))
 
 
+def scenario_exposure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes per region, month, light and weather, with the crash rates per 100 million miles of that place and time.
+
+    Scenarios that the regional rate file doesn't know stay, with null rates.
+    """
+    df = distinct_crashes(spark, data_dir)
+    scenario = ["region", "month", "light_condition", "weather"]
+    counted = combined_frequency(df, scenario, NATIONAL_CRASHES).select(*scenario, "n", "estimate")
+    rate = lambda measure: F.max(F.when(F.col("measure") == measure, F.col("rate"))).alias(measure)
+    rates = (lookup_rates(region_file(read_table(spark, data_dir, "exposure_rates"))).where("matched")
+             .groupBy(F.col("location").alias("region"), F.col("month").cast("bigint").alias("month"))
+             .agg(*[rate(m) for m in RATE_MEASURES], F.first("matched").alias("known")))
+    light = (F.when(F.col("light_condition") == "Daylight", F.col("Daylight_Frequency"))
+              .when(F.col("light_condition").startswith("Dark"), F.col("Dark_Frequency")))
+    weather = F.coalesce(*[F.when(F.col("weather") == w, F.col(w)) for w in ("Clear", "Rain", "Snow")])
+    return counted.join(rates, ["region", "month"], "left").select(
+        *scenario, "n", "estimate", light.alias("light_rate"), weather.alias("weather_rate"),
+        F.coalesce("known", F.lit(False)).alias("matched"))
+
+
+SCENARIO_EXPOSURE_RATES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM crashes),
+g AS (SELECT region, month, light_condition, weather, count(*) AS n, count(*) * 5930000.0 / (SELECT count(*) FROM d) AS estimate
+      FROM d WHERE region IS NOT NULL AND month IS NOT NULL AND light_condition IS NOT NULL AND weather IS NOT NULL GROUP BY ALL),
+f AS (SELECT CAST(body AS JSON) AS b FROM exposure_rates WHERE json_exists(body, '$.Region') ORDER BY file_name LIMIT 1),
+k AS (SELECT b, unnest(json_keys(b, '$.Region')) AS i FROM f),
+e AS (SELECT CAST(i AS BIGINT) AS idx, b->'Region'->>i AS region, TRY_CAST(b->'Month'->>i AS BIGINT) AS month,
+             round_even(CAST(b->'Daylight_Frequency'->>i AS DOUBLE), 0) AS day, round_even(CAST(b->'Dark_Frequency'->>i AS DOUBLE), 0) AS dark,
+             round_even(CAST(b->'Clear'->>i AS DOUBLE), 0) AS clear, round_even(CAST(b->'Rain'->>i AS DOUBLE), 0) AS rain,
+             round_even(CAST(b->'Snow'->>i AS DOUBLE), 0) AS snow FROM k),
+r AS (SELECT DISTINCT ON (region, month) * FROM e ORDER BY region, month, idx)
+SELECT g.*, CAST(CASE WHEN light_condition = 'Daylight' THEN day WHEN light_condition LIKE 'Dark%' THEN dark END AS BIGINT) AS light_rate,
+       CAST(CASE weather WHEN 'Clear' THEN clear WHEN 'Rain' THEN rain WHEN 'Snow' THEN snow END AS BIGINT) AS weather_rate,
+       r.idx IS NOT NULL AS matched
+FROM g LEFT JOIN r ON g.region = r.region AND g.month = r.month
+"""
+
+
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export crashes as header CSV (no index column) and read the folder back with the crash schema."""
     df = crashes(spark, data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators.cluster import kmeans_elbow, kmeans_segments
 from ..operators.relational import with_share
 from ..operators.summaries import (correlation_matrix, describe_categorical, describe_numeric, heatmap_2d,
-                                   histogram, kernel_density)
+                                   histogram, kernel_density, letter_values)
 from ..sources.tables import read_table
 
 NUMERIC = ["age", "annual_income_k", "spending_score"]
@@ -136,6 +136,25 @@ FROM g JOIN s ON g.gender = s.gender, grid WHERE h > 0 GROUP BY g.gender, grid.x
 """
 
 
+def spending_letter_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Letter values of spending score per gender: a box plot that goes on into the tails."""
+    return letter_values(shoppers(spark, data_dir).where(F.col("gender").isNotNull()), "spending_score", ["gender"])
+
+
+SPENDING_LETTER_VALUES_SQL = """
+WITH s AS (SELECT gender, CAST(spending_score AS DOUBLE) AS v FROM shoppers WHERE gender IS NOT NULL AND spending_score IS NOT NULL),
+r AS (SELECT gender, v, row_number() OVER (PARTITION BY gender ORDER BY v) - 1 AS k, count(*) OVER (PARTITION BY gender) AS n FROM s),
+g AS (SELECT gender, n, unnest(range(1, greatest(2, CAST(floor(log2(n)) AS BIGINT) - 2) + 1)) AS depth FROM (SELECT DISTINCT gender, n FROM r)),
+p AS (SELECT *, pow(0.5, depth) * (n - 1) AS a, (1 - pow(0.5, depth)) * (n - 1) AS b FROM g),
+q AS (SELECT p.gender, p.depth,
+             max(v) FILTER (k = floor(a)) + (a - floor(a)) * (max(v) FILTER (k = ceil(a)) - max(v) FILTER (k = floor(a))) AS lower,
+             max(v) FILTER (k = floor(b)) + (b - floor(b)) * (max(v) FILTER (k = ceil(b)) - max(v) FILTER (k = floor(b))) AS upper
+      FROM p JOIN r ON p.gender = r.gender GROUP BY p.gender, p.depth, a, b)
+SELECT q.gender, CAST(depth AS INTEGER) AS depth, lower, upper, count(*) FILTER (v < lower OR v > upper) AS outside
+FROM q JOIN s ON q.gender = s.gender GROUP BY ALL
+"""
+
+
 def segment_income_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five k-means segments by income and spending score, numbered by centroid income."""
     out = kmeans_segments(shoppers(spark, data_dir), ["annual_income_k", "spending_score"], 5,

@@ -34,6 +34,12 @@ def rate_entries(files: DataFrame, measures: Sequence[str] = RATE_MEASURES) -> D
         _as_int(cell("Month")).alias("month"), *[cell(m).alias(m) for m in measures])
 
 
+def region_file(files: DataFrame) -> DataFrame:
+    """The first rate file, by name, that lists regions."""
+    lists_regions = F.map_contains_key(F.from_json("body", BODY_SCHEMA), "Region")
+    return files.where(lists_regions).orderBy("file_name").limit(1)
+
+
 def lookup_rates(files: DataFrame, months: Sequence[int] = range(1, 13),
                  measures: Sequence[str] = RATE_MEASURES) -> DataFrame:
     """Rate per (file, location, month, measure): the entry with the smallest index wins.

@@ -25,16 +25,22 @@ def test_rank_within_groups_restarts_per_group(spark):
     assert got == {("a", "b"): 0, ("a", "m"): 1, ("a", "x"): 2, ("b", "c"): 0, ("b", "z"): 1}
 
 
-def test_exact_quantiles_match_numpy_through_the_bracket_path(spark):
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     values = np.concatenate([rng.lognormal(3, 1, 5000), [0.0] * 300, [1e6]])
     df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double")
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.999, 1.0]
-    got = exact_quantiles(df, ["x"], probs, accuracy=200, band_limit=300)["x"]
+    got = exact_quantiles(df, ["x"], probs)["x"]
     want = np.quantile(values, probs)
     assert all(math.isclose(g, w, rel_tol=1e-12, abs_tol=1e-12) for g, w in zip(got, want))
 
 
+def test_exact_quantiles_of_heavily_tied_columns(spark):
+    rows = [(i % 7, 3.5 if i % 100 else None) for i in range(7000)]
+    got = exact_quantiles(spark.createDataFrame(rows, "x int, y double"), ["x", "y"], [0.1, 0.25, 0.5, 0.93])
+    assert got == {"x": np.quantile([x for x, _ in rows], [0.1, 0.25, 0.5, 0.93]).tolist(), "y": [3.5] * 4}
+
+
 def test_exact_quantiles_small_example(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
     assert exact_quantiles(df, ["x"], [0.25, 0.75])["x"] == [1.75, 4.75]
@@ -48,7 +54,7 @@ def test_exact_quantiles_all_null_column(spark):
 def test_smallest_by_hash_is_exact_and_matches_a_full_sort(spark):
     df = spark.range(20000).withColumnRenamed("id", "k")
     for k in [0, 1, 777, 19999, 20000, 30000]:
-        got = smallest_by_hash(df, ["k"], k, seed=5, buckets=64, band_limit=500)
+        got = smallest_by_hash(df, ["k"], k, seed=5)
         want = (df.withColumn("h", F.xxhash64(F.lit(5), "k")).orderBy("h", "k").limit(k).select("k"))
         assert got.count() == min(k, 20000)
         assert sorted(r.k for r in got.collect()) == sorted(r.k for r in want.collect())
