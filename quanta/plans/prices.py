@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -322,7 +322,7 @@ def forecast_additive(spark: SparkSession, data_dir: str, periods: int = 365) ->
 
 
 # ---------------------------------------------------------------------------
-# Lag regressors, trained once over all tickers
+# Lag regressors
 # ---------------------------------------------------------------------------
 
 def _lag_split(spark, data_dir, fraction, lags):
@@ -341,21 +341,24 @@ def _per_ticker_metrics(pred: DataFrame, label: str, prediction: str) -> DataFra
                 .select(KEY, "test_rows", "mse", F.sqrt("mse").alias("rmse"), "mae"))
 
 
+def _boosted_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("position")
+    train, test = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
+    forecast = fc.boosted_trees(train["lag_1"].to_numpy(float), train[Y].to_numpy(float), test["lag_1"].to_numpy(float))
+    return pd.DataFrame({KEY: test[KEY], "forecast": forecast, Y: test[Y]})
+
+
 def lag_regressor_backtest(spark: SparkSession, data_dir: str, fraction: float = 0.7,
                            min_rows: int = 10) -> DataFrame:
-    """One-step-ahead backtest of a gradient-boosted tree regressor of close on the previous close.
+    """One-step-ahead backtest of boosted trees of the close on the previous close, fitted per ticker.
 
     Each ticker's first floor(0.7 m) lag rows train, the rest are predicted
-    from their true lag.  One pooled model is fitted over the training rows
-    of all tickers: a single distributed fit instead of one job per ticker.
+    from their true lag.
     """
     rows = _lag_split(spark, data_dir, fraction, (1,)).where(F.col("_m") >= min_rows)
-    data = VectorAssembler(inputCols=["lag_1"], outputCol="features").transform(rows).select(
-        KEY, "split", "features", Y).persist(StorageLevel.MEMORY_AND_DISK)
-    model = GBTRegressor(featuresCol="features", labelCol=Y, maxIter=20, maxDepth=5, seed=7).fit(
-        data.where(F.col("split") == "train"))
-    pred = model.transform(data.where(F.col("split") == "test"))
-    return _per_ticker_metrics(pred, Y, "prediction")
+    pred = rows.select(KEY, "position", "split", "lag_1", Y).groupBy(KEY).applyInPandas(
+        _boosted_kernel, f"{KEY} string, forecast double, {Y} double")
+    return _per_ticker_metrics(pred, Y, "forecast")
 
 
 def svr_lag_backtest(spark: SparkSession, data_dir: str, fraction: float = 0.7, lags=(1, 2, 3, 4, 5),
@@ -382,3 +385,73 @@ def svr_lag_backtest(spark: SparkSession, data_dir: str, fraction: float = 0.7,
     pred = model.transform(data.where(F.col("split") == "test")).withColumn(
         "prediction", F.col("prediction") * span + F.col("_lo"))
     return _per_ticker_metrics(pred, Y, "prediction")
+
+
+# ---------------------------------------------------------------------------
+# All forecasters side by side
+# ---------------------------------------------------------------------------
+
+WINDOW = 19
+#: Models that forecast the whole test period from the training rows, with the fewest of these that each needs.
+FROM_TRAINING = {"ses": 2, "holt": 3, "holt_winters": 25, "arima": 10, "additive": 10}
+#: Models that forecast each close from the true closes before it, likewise.
+ONE_STEP = {"boosted_trees": 3, "support_vector": 3, "recurrent": WINDOW + 3}
+
+
+def _from_training(model: str, y: np.ndarray, days: pd.Series, m: int) -> np.ndarray:
+    steps = np.arange(1, len(y) - m + 1)
+    if model == "ses":
+        return np.full(len(steps), fc.ses_fit(y[:m])[1])
+    if model == "holt":
+        _, _, level, trend = fc.holt_fit(y[:m])
+        return level + steps * trend
+    if model == "holt_winters":
+        *_, level, trend, season, _ = fc.holt_winters_fit(y[:m], 12)
+        return level + steps * trend + season[(steps - 1) % 12]
+    if model == "arima":
+        return fc.arima_fit_forecast(y[:m], len(steps))
+    return fc.additive_fit_predict(days[:m], y[:m], days[m:])
+
+
+def _one_step(model: str, y: np.ndarray, m: int) -> np.ndarray:
+    low, span = y[:m].min(), np.ptp(y[:m]) or 1.0
+    scaled = (y - low) / span
+    before = np.lib.stride_tricks.sliding_window_view(scaled, WINDOW if model == "recurrent" else 1)[:-1]
+    first_test = m - before.shape[1]
+    fit = {"boosted_trees": lambda x, t, new: fc.boosted_trees(x[:, 0], t, new[:, 0]),
+           "support_vector": fc.kernel_regression, "recurrent": fc.recurrent_regression}[model]
+    return low + span * fit(before[:first_test], scaled[before.shape[1]:m], before[first_test:])
+
+
+def _holdout_kernel(fraction: float, min_rows: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("position").reset_index(drop=True)
+        y, m = pdf[Y].to_numpy(float), math.floor(fraction * len(pdf))
+        if len(y) < min_rows:
+            return pd.DataFrame(columns=[KEY, "model", "one_step", "forecast", "actual"])
+        out = []
+        for model, needed in (FROM_TRAINING | ONE_STEP).items():
+            if m < needed:
+                forecast = np.full(len(y) - m, np.nan)
+            else:
+                forecast = _one_step(model, y, m) if model in ONE_STEP else _from_training(model, y, pdf[TS], m)
+            out.append(pd.DataFrame({KEY: pdf[KEY].iloc[0], "model": model, "one_step": model in ONE_STEP,
+                                     "forecast": forecast, "actual": y[m:]}))
+        return pd.concat(out)
+    return run
+
+
+def forecast_model_comparison(spark: SparkSession, data_dir: str, fraction: float = 0.9, min_rows: int = 10) -> DataFrame:
+    """Errors of every forecaster on each ticker's last 10%, ranked among the models that know equally much.
+
+    A model for which a series is too short has null errors and no rank.
+    """
+    obs = observations(spark, data_dir).select(KEY, TS, "position", Y)
+    pred = obs.groupBy(KEY).applyInPandas(
+        _holdout_kernel(fraction, min_rows), f"{KEY} string, model string, one_step boolean, forecast double, actual double")
+    err = F.col("forecast") - F.col("actual")
+    errors = pred.groupBy(KEY, "model", "one_step").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae"))
+    place = F.row_number().over(Window.partitionBy(KEY, "one_step").orderBy(F.col("mse").asc_nulls_last(), "model"))
+    return errors.select(KEY, "model", "one_step", "test_rows", "mse", F.sqrt("mse").alias("rmse"), "mae",
+                         F.when(F.col("mse").isNotNull(), place).cast("int").alias("rank"))
