@@ -74,11 +74,28 @@ def apply_step(df: DataFrame, step: dict) -> DataFrame:
     if kind == "yeo_johnson":
         x = F.col(col).cast("double")
         return df.withColumn(col, F.when(x.isNull(), F.lit(None)).otherwise(yeo_johnson(x, step["lambda"])))
+    if kind == "minmax_scale":
+        x, span = F.col(col).cast("double"), (step["max"] or 0.0) - (step["min"] or 0.0)
+        scaled = (x - step["min"]) / span if span else F.lit(0.0)
+        return df.withColumn(col + step.get("suffix", ""), F.when(x.isNotNull(), scaled))
+    if kind == "drop_missing":
+        return df.where(F.col(col).isNotNull())
     if kind == "drop_duplicates":
         return df.dropDuplicates()
+    if kind == "align":
+        return align_columns(df, step["columns"])
     raise ValueError(f"unknown recipe step {kind}")
 
 
+def align_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """``df`` with the given columns in their types: absent numbers are 0, absent texts 'unknown'.
+
+    Values that a type can't hold become null; other columns stay.
+    """
+    absent = {c: F.lit("unknown") if kind == "string" else F.lit(0).cast(kind) for c, kind in columns.items()}
+    return df.withColumns({c: F.col(c).try_cast(kind) if c in df.columns else absent[c] for c, kind in columns.items()})
+
+
 def fit_step(df: DataFrame, spec: dict) -> dict:
     """Compute one step's statistics on ``df``."""
     kind, col = spec["kind"], spec.get("column")
@@ -100,6 +117,10 @@ def fit_step(df: DataFrame, spec: dict) -> dict:
     elif kind == "standard_scale":
         row = df.agg(F.avg(col).alias("m"), F.stddev_pop(col).alias("s")).first()
         step["mean"], step["std"] = row["m"], row["s"]
+    elif kind == "minmax_scale":
+        step["min"], step["max"] = df.agg(F.min(F.col(col).cast("double")), F.max(F.col(col).cast("double"))).first()
+    elif kind == "align":
+        step["columns"] = {c: df.schema[c].dataType.simpleString() for c in spec["columns"]}
     elif kind == "yeo_johnson":
         best = fit_yeo_johnson(df, [col]).first()
         step["lambda"] = float(best["lambda"]) if best else 1.0

@@ -78,13 +78,15 @@ def auto_train(train: DataFrame, target: str = TARGET, trees: int = 50, depth: i
     (one-vs-rest for more than two classes), logistic_regression for
     classification or linear_regression for regression.
 
+    Rows are first aligned to the training columns and their types.
     Numeric features: null -> train median, then standardised.  Text
     features: null -> 'missing', then one flag per training value (unseen
     values give all zeros).  Classification labels are indexed and decoded
     back to the original class values.
     """
     numeric, text = feature_columns(train, target)
-    specs = [{"kind": "impute", "column": c, "strategy": "median"} for c in numeric]
+    specs = [{"kind": "align", "columns": numeric + text}]
+    specs += [{"kind": "impute", "column": c, "strategy": "median"} for c in numeric]
     specs += [{"kind": "standard_scale", "column": c, "suffix": ""} for c in numeric]
     recipe = fit_recipe(train, specs)
     fill_text = RecipeModel(_text_fill_steps(text))
@@ -132,35 +134,17 @@ def crash_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "y", "p")
 
 
-def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Columns of ``schema`` in its order: absent numeric columns 0, absent text 'unknown', values cast."""
-    cols = []
-    for f in schema.fields:
-        if f.name in df.columns:
-            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
-        elif isinstance(f.dataType, T.NumericType):
-            cols.append(F.lit(0).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit("unknown").cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+def score_severity(model: PipelineModel, crashes: DataFrame) -> DataFrame:
+    """Predicted severity of each row; the model brings the rows into the form that it was trained on."""
+    return model.transform(crashes).select("case_id", F.col("predicted_text").cast("bigint").alias("predicted_severity"))
 
 
 def crash_severity_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted severity of every distinct crash from the newest saved severity model.
-
-    The model is loaded, never refitted; if none was saved yet for these
-    tables, the training job runs once first to create it.
-    """
-    root, name = _model_root(spark), _model_name(data_dir)
-    if latest_path(spark, root, name) is None:
-        crash_severity_model(spark, data_dir)
-    model = PipelineModel.load(latest_path(spark, root, name))
-    crashes = distinct_crashes(spark, data_dir)
-    numeric, text = feature_columns(crashes)
-    training_schema = T.StructType([T.StructField("case_id", T.LongType())] +
-                                   [crashes.schema[c] for c in numeric + text])
-    scored = model.transform(align_to_schema(crashes, training_schema))
-    return scored.select("case_id", F.col("predicted_text").cast("bigint").alias("predicted_severity"))
+    """Predicted severity of every distinct crash from the newest model that :func:`crash_severity_model` saved."""
+    path = latest_path(spark, _model_root(spark), _model_name(data_dir))
+    if path is None:
+        raise FileNotFoundError(f"no severity model was saved for {data_dir}; run crash_severity_model first")
+    return score_severity(PipelineModel.load(path), distinct_crashes(spark, data_dir))
 
 
 def crash_dimension_suggest(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
@@ -174,11 +158,12 @@ def crash_dimension_suggest(spark: SparkSession, data_dir: str, top: int = 5) ->
     filled = crashes.fillna(-1, subset=numeric)
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_code", handleInvalid="keep") for c in text]
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_code" for c in text], outputCol="features")
-    forest = RandomForestClassifier(numTrees=50, maxDepth=8, seed=7, labelCol="label", featuresCol="features",
-                                    maxBins=128)
     data = filled.withColumn("label", F.col(TARGET).cast("double"))
-    fitted = Pipeline(stages=[*indexers, assembler, forest]).fit(data)
-    imp = fitted.stages[-1].featureImportances.toArray()
+    coded = Pipeline(stages=[*indexers, assembler]).fit(data)
+    most_values = max(len(indexer.labels) for indexer in coded.stages[:-1]) + 1
+    forest = RandomForestClassifier(numTrees=50, maxDepth=8, seed=7, labelCol="label", featuresCol="features",
+                                    maxBins=max(128, most_values))
+    imp = forest.fit(coded.transform(data)).featureImportances.toArray()
     names = numeric + text
     ranked = sorted(zip(names, imp), key=lambda x: (-x[1], x[0]))[:top]
     rows = [(i + 1, n, float(v)) for i, (n, v) in enumerate(ranked)]

@@ -4,7 +4,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from quanta.plans import clicks, prices, ratings, severity, shoppers
+from quanta.plans import clicks, ctr, prices, ratings, severity, shoppers
 
 
 def test_latent_factors_match_exact_truncated_svd(spark, sf01):
@@ -91,10 +91,32 @@ def test_severity_model_and_scoring_beat_the_majority_class(spark, sf01):
     hits = joined.where("predicted_severity = severity").count()
     top = distinct.groupBy("severity").count().orderBy("count", ascending=False).first()["count"]
     assert hits >= top
+    model = severity.PipelineModel.load(severity.latest_path(spark, severity._model_root(spark), severity._model_name(sf01)))
+    partial = severity.score_severity(model, distinct.drop("hour", "road_type", "severity"))
+    assert partial.where("predicted_severity is not null").count() == n
+
+
+def test_severity_scoring_needs_a_saved_model(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        severity.crash_severity_scoring(spark, str(tmp_path))
+
+
+def test_threshold_report_counts_rows_at_every_threshold(spark, sf01):
+    model, test = ctr.train_click_model(spark, sf01)
+    scored = ctr.click_probability(model, test).select("label", "click_probability").persist()
+    rows = scored.toPandas()
+    got = ctr.threshold_report(scored).toPandas().sort_values("threshold")
+    assert np.allclose(got["threshold"], np.arange(101) / 100)
+    for r in got.itertuples():
+        flagged = rows["click_probability"] >= r.threshold
+        hits = (flagged & (rows["label"] == 1)).sum()
+        assert (r.flagged, r.hits, r.missed) == (flagged.sum(), hits, (rows["label"] == 1).sum() - hits)
+    assert got["recall"].iloc[0] == 1 and got["macro_f1"].max() > 0.5
+    every = ctr.ctr_impression_scoring(spark, sf01).toPandas()
+    assert every["impression_id"].is_unique and every["click_probability"].between(0, 1).all()
 
 
 def test_click_model_report_on_rows_with_nulls(spark, odd):
-    from quanta.plans import ctr
     rows = {r.row_label: r for r in ctr.ctr_click_model(spark, odd).collect()}
     assert set(rows) == {"0", "1", "macro avg", "weighted avg", "accuracy"}
     dedup = clicks.distinct_impressions(spark, odd).count()
