@@ -155,12 +155,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are linked like any other.  Repeated rows each give a row.  Rows with a
     null id take the component of the documents linked to them, or null.
     Other columns of ``docs`` are not read.
+
+    Components return to the documents by fingerprint.  Fingerprints that
+    hold over a thousandth of all documents, fewer than 1,000, are sent to
+    every task, so that a large group of copies is never gathered in one.
     """
     simhash = F.pandas_udf(lambda texts: texts.map(lambda t: fingerprint(t, shingle)).astype("int64"), "long")
     codes = write_table(docs.select(F.col(id_col).cast("long").alias("node"),
                                     simhash(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("code")),
                         "fingerprints")
-    distinct = write_table(codes.groupBy("code").agg(F.min("node").alias("node")), "fingerprints-distinct")
+    distinct = write_table(codes.groupBy("code").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("copies")),
+                           "fingerprints-distinct")
+    total = codes.count()
     masks = F.explode(F.array(*[F.lit(m).cast("long") for m in shared_patterns(max_bits)])).alias("mask")
     pattern = F.col("code").bitwiseAND(F.col("mask"))
     under = (distinct.where("node is not null").select(masks, "code", "node")
@@ -168,7 +174,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = under.mapInArrow(lambda batches: link_under_patterns(batches, max_bits), "a long, b long")
     labels = components(links)
     of_code = write_table(distinct.join(labels, "node", "left")
-                                  .select("code", F.coalesce("component", "node").alias("component_id")),
+                                  .select("code", F.coalesce("component", "node").alias("component_id"),
+                                          (F.col("copies") * 1000 > total).alias("common")),
                           "fingerprint-components")
-    return codes.join(of_code, "code").select(
+    common = F.broadcast(of_code.where("common").drop("common"))
+    rare = codes.join(common, "code", "left_anti").join(of_code.where("not common").drop("common"), "code")
+    return codes.join(common, "code").unionByName(rare).select(
         F.col("node").alias(id_col), F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
