@@ -126,7 +126,7 @@ PREPARATION_STEPS = {"impressions": [
     {"kind": "label_codes", "column": "road_type", "output": "road_type_code"},
 ], "shoppers": [
     {"kind": "impute", "column": "gender", "strategy": "constant", "value": "unknown"},
-    {"kind": "one_hot", "column": "gender"},
+    {"kind": "label_codes", "column": "gender", "output": "gender_code"},
     {"kind": "minmax_scale", "column": "annual_income_k", "suffix": "_scaled"},
     {"kind": "standard_scale", "column": "spending_score", "suffix": "_scaled"},
 ]}
