@@ -45,7 +45,7 @@ def permuted(index: Column, n: Column, *seed: Column) -> Column:
 
 
 def drawn_blocks(sources: DataFrame, shards: int, seed: int) -> DataFrame:
-    """One row ``(source_key, block, shard)`` for every slot of the mix.
+    """One row ``(source_key, slot, block, shard)`` for every slot of the mix.
 
     A source fills slots in proportion to its target.  Each slot draws its
     output shard, so the sources' counts in a shard are multinomial, given
@@ -64,28 +64,20 @@ def drawn_blocks(sources: DataFrame, shards: int, seed: int) -> DataFrame:
                  .withColumn("slot", F.explode(F.sequence(first, F.least(first + SECTION_ROWS, F.col("n_slots")) - 1))))
     turn = F.floor(F.col("slot") / F.col("n_blocks"))
     return slots.select(
-        "source_key",
+        "source_key", "slot",
         permuted(F.col("slot") % F.col("n_blocks"), F.col("n_blocks"), F.lit(seed), F.col("source_key"), turn).alias("block"),
         F.pmod(F.xxhash64(F.lit(seed), F.lit("shard"), "source_key", "slot"), F.lit(shards)).cast("int").alias("shard"))
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_repeat: float = 2.0,
-                block_words: int = 128, shards: int = 64, seed: int = 7) -> DataFrame:
-    """``(id, size, source_size, target, taken)`` for every row of ``docs``.
-
-    Sizes count words.  The words of each source, documents in a hashed
-    order, are packed into blocks of ``block_words``; :func:`drawn_blocks`
-    picks blocks for the output shards, and ``taken`` counts the words that
-    the picked blocks take of the document, repeats included.  Rows without a
-    source form a source of their own, which is last in order.  Null and
-    blank texts have size 0.  Repeated rows count one by one.  The same input
-    and seed give the same mix.
-    """
+def _packed(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: Sequence[float], share: float,
+            max_repeat: float, block_words: int, with_text: bool) -> tuple[DataFrame, DataFrame]:
+    """Every row of ``docs`` with the place of its first word in its source, and the sources with their targets."""
     key = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
+    held = ["words"] if with_text else []
     rows = write_table(docs.select(F.col(id_col).alias("id"), key.alias("source_key"),
                                    F.size(words(F.col(text_col))).cast("long").alias("size"),
-                                   F.xxhash64(F.col(text_col)).alias("text_hash")), "mix-sizes")
+                                   F.xxhash64(F.col(text_col)).alias("text_hash"),
+                                   *[words(F.col(text_col)).alias(name) for name in held]), "mix-sizes")
     sections = rows.count() // SECTION_ROWS + 1
     rows = rows.withColumn("section", F.pmod(F.xxhash64("id", "text_hash"), F.lit(sections)))
     by_section = write_table(rows.groupBy("source_key", "section").agg(F.sum("size").alias("words")), "mix-sections")
@@ -102,17 +94,64 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     placed = (rows.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
                   .join(starts, ["source_key", "section"])
                   .select("id", "source_key", "size", (F.col("section_start") + F.col("before")).alias("start"),
-                          F.monotonically_increasing_id().alias("row")))
-    placed = write_table(placed, "mix-places")
+                          F.monotonically_increasing_id().alias("row"), *held))
+    return write_table(placed, "mix-places"), sources
+
 
+def _drawn(placed: DataFrame, sources: DataFrame, block_words: int, shards: int, seed: int) -> DataFrame:
+    """One row ``(shard, slot, source_key, block, spans)`` for every slot, with the spans of documents in its block."""
     end = F.col("start") + F.col("size")
+
+    def span(block: Column) -> Column:
+        first = F.greatest("start", block * block_words)
+        n = F.least(end, (block + 1) * block_words) - first
+        text = [F.array_join(F.slice("words", (first - F.col("start") + 1).cast("int"), n.cast("int")), " ").alias("text")]
+        return F.struct(block.alias("block"), F.struct(
+            (first - block * block_words).alias("at"), "row", "id", (first - F.col("start")).alias("first"), n.alias("words"),
+            *(text if "words" in placed.columns else [])).alias("span"))
+
     blocks = F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))
-    parts = placed.where("size > 0").withColumn("block", F.explode(blocks))
-    overlap = F.least(end, (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words)
-    picked = drawn_blocks(sources, shards, seed).groupBy("source_key", "block").agg(F.count(F.lit(1)).alias("times"))
-    taken = (parts.select("row", "source_key", "block", overlap.alias("words"))
-                  .join(picked.hint("merge"), ["source_key", "block"])  # its size isn't known from the few rows it grows from
-                  .groupBy("row").agg(F.sum(F.col("words") * F.col("times")).alias("taken")))
+    packed = (placed.where("size > 0").select("source_key", F.explode(F.transform(blocks, span)).alias("part"))
+                    .groupBy("source_key", F.col("part.block").alias("block"))
+                    .agg(F.sort_array(F.collect_list("part.span")).alias("spans")))
+    slots = drawn_blocks(sources, shards, seed).hint("merge")  # its size isn't known from the few rows it grows from
+    return packed.join(slots, ["source_key", "block"]).select("shard", "slot", "source_key", "block", "spans")
+
+
+def mix_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+               weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_repeat: float = 2.0,
+               block_words: int = 128, shards: int = 64, seed: int = 7) -> DataFrame:
+    """The mix: ``(shard, slot, source, block, spans, text)`` for every drawn block.
+
+    The words of each source, documents in a hashed order, are packed into
+    blocks of ``block_words``, and :func:`drawn_blocks` draws them for the
+    output shards.  ``slot`` numbers a source's draws.  ``spans`` lists, in
+    order, the documents in a block: their id, the first of their words there
+    and how many follow, and the text.  Words are joined by single blanks.
+    The same input and seed give the same mix.
+    """
+    placed, sources = _packed(docs, id_col, text_col, source_col, weights, share, max_repeat, block_words, True)
+    source = F.when(F.col("source_key") != "", F.substr("source_key", F.lit(2)))
+    spans = F.transform("spans", lambda s: F.struct(s["id"].alias(id_col), s["first"].alias("first"), s["words"].alias("words"),
+                                                    s["text"].alias("text")))
+    return (_drawn(placed, sources, block_words, shards, seed)
+            .select("shard", "slot", source.alias("source"), "block", spans.alias("spans"),
+                    F.array_join(F.transform("spans", lambda s: s["text"]), " ").alias("text")))
+
+
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_repeat: float = 2.0,
+                block_words: int = 128, shards: int = 64, seed: int = 7) -> DataFrame:
+    """``(id, size, source_size, target, taken)`` for every row of ``docs``.
+
+    Sizes count words, and ``taken`` the words of the document in the blocks
+    that :func:`mix_blocks` draws, repeats included.  Rows without a source
+    form a source of their own, which is last in order.  Null and blank texts
+    have size 0.  Repeated rows count one by one.
+    """
+    placed, sources = _packed(docs, id_col, text_col, source_col, weights, share, max_repeat, block_words, False)
+    taken = (_drawn(placed, sources, block_words, shards, seed).select(F.explode("spans").alias("span"))
+             .groupBy("span.row").agg(F.sum("span.words").alias("taken")))
     return (placed.join(taken, "row", "left").join(sources, "source_key")
                   .select(F.col("id").alias(id_col), "size", "source_size", "target",
                           F.coalesce("taken", F.lit(0)).alias("taken")))

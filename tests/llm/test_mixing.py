@@ -1,7 +1,7 @@
 import random
 from collections import defaultdict
 
-from quanta.llm.mixing import PRIMES, drawn_blocks, mix_sources, permuted
+from quanta.llm.mixing import PRIMES, drawn_blocks, mix_blocks, mix_sources, permuted
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, source string, size string"
@@ -46,6 +46,25 @@ def test_mix_meets_targets(spark):
     assert sorted(map(str, got)) == sorted(map(str, again))
 
 
+def test_blocks_hold_the_words_of_their_documents(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(rng.randrange(90))), rng.choice(["a", "b", None]), None) for i in range(300)]
+    docs = spark.createDataFrame(rows + [(900, None, "a", None)], SCHEMA)
+    text, source, taken = {r[0]: r[1].split() for r in rows}, {r[0]: r[2] for r in rows}, defaultdict(int)
+    blocks = mix_blocks(docs, block_words=32, shards=4).collect()
+    assert len({(b["source"], b["slot"]) for b in blocks}) == len(blocks) and {b["shard"] for b in blocks} == set(range(4))
+    for b in blocks:
+        held = []
+        for s in b["spans"]:
+            assert source[s["doc_id"]] == b["source"]
+            held += (part := text[s["doc_id"]][s["first"]:s["first"] + s["words"]])
+            assert s["text"].split() == part and len(part) == s["words"]
+            taken[s["doc_id"]] += s["words"]
+        assert b["text"] == " ".join(held) and len(held) <= 32
+    assert sum(len(b["text"].split()) < 32 for b in blocks) <= 6        # only the last block of a source is short
+    assert {r["doc_id"]: r["taken"] for r in mix_sources(docs, block_words=32, shards=4).collect() if r["taken"]} == taken
+
+
 def test_slots_repeat_a_block_only_after_all_others(spark):
     sources = spark.createDataFrame([("=a", 1000, 1500.0, 10), ("=b", 0, 0.0, 0)],
                                     "source_key string, source_size long, target double, n_blocks long")
