@@ -34,8 +34,9 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that its source repeats across documents."""
-    return drop_site_boilerplate(_table(spark, data_dir, "documents"), F.col("source"))
+    """Every document without the lines that its source repeats across documents of the same language."""
+    site = F.concat(F.coalesce("source", F.lit("")), F.lit("/"), F.coalesce("lang", F.lit("")))
+    return drop_site_boilerplate(_table(spark, data_dir, "documents"), site)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

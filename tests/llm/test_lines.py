@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from quanta.llm.jobs import document_boilerplate_lines
 from quanta.llm.lines import drop_site_boilerplate
 
 SCHEMA = "doc_id long, text string, source string, lines string"
@@ -33,5 +34,16 @@ def test_drops_lines_that_a_site_repeats(spark):
     assert by_id[200]["n_dropped"] == 3 and by_id[302]["n_dropped"] == 0 and by_id[300]["n_lines"] == 0
 
 
+def test_drops_boilerplate_of_every_language(spark, tmp_path):
+    langs = ["en"] * 14 + ["fr", "de", "es"] * 2
+    rows = []
+    for i in range(6000):
+        lang, source = langs[i % 20], "hot" if i // 20 % 3 == 0 else f"s{i // 20 % 5}"
+        rows.append((i, f"own {i}" + (f"\nTerms in {lang}" if i // 20 % 11 < 2 else ""), lang, source))
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = document_boilerplate_lines(spark, str(tmp_path)).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {i: f"own {i}" for i in range(6000)}
+
+
 def test_empty_table(spark):
     assert drop_site_boilerplate(spark.createDataFrame([], SCHEMA), F.col("source")).count() == 0
