@@ -95,13 +95,23 @@ def in_article(path: str, roots: tuple[str, ...]) -> bool:
     return all(heading and i >= inside and n.split(".")[0] == "-header" for i, n in enumerate(names) if n[0] == "-")
 
 
-def main_text(html: str | None, named: tuple[str, ...], other: str | None) -> str:
-    """Text of the elements with a path in ``named``, or of the one at ``other`` in a page that has none of them."""
+def main_text(html: str | None, named: tuple[str, ...], fixed: tuple[str, ...]) -> str:
+    """Text of the elements with a path in ``named``.
+
+    A page that has none of them gives all its text outside those at
+    ``fixed``, and if nothing is left, that inside them too.
+    """
     found = list(segments(html or ""))
-    if not any(under(path, root) for path in {top[2] for _, top in found} for root in named):
-        named = (other,) if other else ()
-    out = [" " if text is None else unescape(text) for text, top in found if text is None or in_article(top[2], named)]
-    return " ".join("".join(out).split())
+    paths = {top[2] for _, top in found}
+
+    def joined(roots: tuple[str, ...], left_out: set[str]) -> str:
+        out = [" " if text is None else unescape(text) for text, top in found
+               if text is None or (top[2] not in left_out and in_article(top[2], roots))]
+        return " ".join("".join(out).split())
+
+    if any(under(path, root) for path in paths for root in named):
+        return joined(named, set())
+    return joined(("",), {path for path in paths for root in fixed if under(path, root)}) or joined(("",), set())
 
 
 # A wrapper's node is [name, optional, repeated, characters, hash of its text or None if that varies, children].
@@ -161,10 +171,13 @@ def page_wrapper(html: str) -> list:
     return folded(root)
 
 
-def article_roots(wrapper: list) -> tuple[list[str], str | None]:
-    """Paths of the elements named as holding an article, and of the smallest other container with over half of the
-    text that varies between pages."""
+def article_roots(wrapper: list) -> tuple[list[str], list[str]]:
+    """Paths of the elements named as holding an article, and of the containers whose text is the same on all pages.
+
+    What only some pages have may be the article in another layout, so it counts as fixed only if it is all links.
+    """
     named: list[str] = []
+    fixed: list[str] = []
 
     def collect(node, path):
         for child in node[5]:
@@ -173,18 +186,23 @@ def article_roots(wrapper: list) -> tuple[list[str], str | None]:
             elif child[0][:1] != "-":
                 collect(child, f"{path}/{child[0]}")
 
-    def size(node, fixed):
-        own = node[3] if fixed or node[4] is None or node[2] else 0
-        return 0 if node[0][:1] in ("*", "-") else own + sum(size(c, fixed) for c in node[5])
+    def size(node, every):
+        own = node[3] if every or node[4] is None or node[2] else 0
+        return 0 if node[0][:1] in ("*", "-") else own + sum(size(c, every) for c in node[5])
+
+    def collect_fixed(node, path):
+        for child in node[5]:
+            if child[0][:1] not in ("*", "-", "#"):
+                inner = f"{path}/{child[0]}"
+                if child[0].split(".")[0] in CONTAINERS and not size(child, every or child[1]):
+                    fixed.append(inner)
+                else:
+                    collect_fixed(child, inner)
 
     collect(wrapper, "")
-    fixed = not size(wrapper, False)        # a single page, or none that differ: all its text counts
-    path, node = "", wrapper
-    while inner := max((c for c in node[5] if c[0].split(".")[0] in CONTAINERS), key=lambda c: size(c, fixed), default=None):
-        if 2 * size(inner, fixed) <= size(node, fixed):
-            break
-        path, node = f"{path}/{inner[0]}", inner
-    return named, path or None
+    every = not size(wrapper, False)        # a single page, or none that differ: all its text counts
+    collect_fixed(wrapper, "")
+    return named, fixed
 
 
 def _joined(rows: pd.DataFrame) -> list:
@@ -199,8 +217,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """``(id, url, text, n_chars)`` for every row of ``pages``.
 
     Each site's wrapper tells which elements hold its articles: those named
-    so, and for pages without one of them the container of the text that
-    varies between pages.  Menus, headers, footers, side matter, forms and
+    so.  Pages without one of them give all their text except that of
+    containers which are the same on all pages of the site.  Menus, headers, footers, side matter, forms and
     comments inside are left out.  White space becomes single blanks, also
     between blocks.  Null and empty pages give an empty text; pages without a
     URL form one site.
@@ -221,16 +239,17 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
         return pd.DataFrame({"host": part["host"][:1], "wrapper": [json.dumps(_joined(part))]})
 
     def decide(part: pd.DataFrame) -> pd.DataFrame:
-        named, other = article_roots(_joined(part))
-        return pd.DataFrame({"host": part["host"][:1], "named": [named], "other": [other]})
+        named, fixed = article_roots(_joined(part))
+        return pd.DataFrame({"host": part["host"][:1], "named": [named], "fixed": [fixed]})
 
     by_task = rows.select("host", "html").mapInPandas(infer, "host string, wrapper string")
     some = by_task.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(64))).applyInPandas(combine, "host string, wrapper string")
-    roots = write_summary(some.groupBy("host").applyInPandas(decide, "host string, named array<string>, other string"), "site-wrappers")
+    roots = write_summary(some.groupBy("host").applyInPandas(decide, "host string, named array<string>, fixed array<string>"), "site-wrappers")
 
     @F.pandas_udf("string")
-    def text_of(html: pd.Series, named: pd.Series, other: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, () if n is None else tuple(n), o) for h, n, o in zip(html, named, other)], dtype=object)
+    def text_of(html: pd.Series, named: pd.Series, fixed: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, () if n is None else tuple(n), () if f is None else tuple(f))
+                          for h, n, f in zip(html, named, fixed)], dtype=object)
 
-    return (rows.join(roots, "host", "left").select("id", "url", text_of("html", "named", "other").alias("text"))
+    return (rows.join(roots, "host", "left").select("id", "url", text_of("html", "named", "fixed").alias("text"))
                 .select(F.col("id").alias(id_col), "url", "text", F.length("text").alias("n_chars")))

@@ -42,5 +42,18 @@ def test_wrapper_finds_the_part_that_varies(spark):
         assert (r["text"], r["n_chars"]) == (expected, len(expected))
 
 
+def test_pages_in_other_layouts_keep_their_text(spark):
+    page = '<html><body><div class="top">Always the same words of welcome</div>{}</body></html>'
+    rows = [(i, f"http://site.example/{i}", page.format(f'<div class="story">Story number {i}</div>'), None) for i in range(20)]
+    rows += [(i, f"http://site.example/{i}", page.format(f'<div class="post">Post {i}</div>'), None) for i in range(20, 24)]
+    rows += [(30, "http://site.example/30", page.format('<div class="single">Only here</div>'), None),
+             (31, "http://site.example/31", "<p>text</p>", None), (32, "http://bare.example", "<p>one<p>two", None)]
+    rows += [(i, f"http://split.example/{i}", f'<body><div class="a">First part, {i}</div><div class="b">Rest {i}</div>', None)
+             for i in range(40, 45)]
+    expected = {i: f"Story number {i}" for i in range(20)} | {i: f"Post {i}" for i in range(20, 24)}
+    expected |= {30: "Only here", 31: "text", 32: "one two"} | {i: f"First part, {i} Rest {i}" for i in range(40, 45)}
+    assert {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()} == expected
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).count() == 0
