@@ -24,13 +24,15 @@ from ..sources.store import write_table
 SENTENCE_END = re.compile(r"[.!?\n]+")
 WORD = re.compile(r"\w+")
 STEM = 4
-#: Log-odds of a sentence without telling words: thousands of them still make a clean document.
+#: Log-odds that the weights of a sentence's telling words add to.
 BIAS = -10.0
+#: Sentences less likely toxic than this are clean; else their number alone would make a long text toxic.
+SUSPECT = 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weight of each word and word beginning, and the log-odds of a sentence without any of them."""
+    """Weight of each word and word beginning, and the log-odds that they add to."""
 
     weights: dict[str, float]
     bias: float
@@ -132,7 +134,8 @@ def judge(text: str | None, model: ToxicityModel) -> tuple[float, str | None, fl
     clean, worst, most = 0.0, None, -np.inf
     for sentence in sentences(text):
         z = bias + sum(weights[f] for f in features(sentence) if f in weights)
-        clean -= np.logaddexp(0, z) if z > bias else np.exp(min(z, 0))
+        if z >= np.log(SUSPECT / (1 - SUSPECT)):
+            clean -= np.logaddexp(0, z)
         if z > most:
             worst, most = sentence.strip(), z
     return float(-np.expm1(clean)), worst, float(1 / (1 + np.exp(-most)))

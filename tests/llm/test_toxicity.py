@@ -39,6 +39,12 @@ def test_sentences_combine_by_noisy_or():
     assert abs(judge("X. x! y", model)[0] - (1 - (1 - half) ** 2 * (1 - third))) < 1e-9
 
 
+def test_long_clean_text_stays_clean():
+    model = ToxicityModel({"x": -BIAS + 3, "mild": 0.5}, BIAS)
+    assert judge("kind words\n" * 100_000, model)[0] == judge("mild words\n" * 100_000, model)[0] == 0
+    assert judge("kind words\n" * 100_000 + "x", model)[0] > 0.9
+
+
 def test_no_labels_or_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     model = train_toxicity(empty, spark.createDataFrame([], "doc_id long, toxic int"))
