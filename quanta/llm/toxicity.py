@@ -28,6 +28,9 @@ STEM = 4
 BIAS = -10.0
 #: Sentences less likely toxic than this are clean; else their number alone would make a long text toxic.
 SUSPECT = 0.1
+#: Sentences with this score are listed as toxic.
+TOXIC_SENTENCE = 0.5
+JUDGED = "score double, worst_sentence string, worst_score double, toxic_sentences array<struct<sentence: string, score: double>>"
 
 
 @dataclass(frozen=True)
@@ -128,38 +131,42 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     return ToxicityModel({f: float(w) for f, w in zip(names, weights) if abs(w) > 0.01}, bias)
 
 
-def judge(text: str | None, model: ToxicityModel) -> tuple[float, str | None, float]:
-    """Score of a text, and its most toxic sentence with the score of that."""
+def judge(text: str | None, model: ToxicityModel) -> tuple[float, str | None, float, list[dict]]:
+    """Score of a text, its most toxic sentence with the score of that, and all sentences from ``TOXIC_SENTENCE``."""
     weights, bias = model.weights, model.bias
-    clean, worst, most = 0.0, None, -np.inf
+    clean, worst, most, toxic = 0.0, None, -np.inf, []
     for sentence in sentences(text):
         z = bias + sum(weights[f] for f in features(sentence) if f in weights)
         if z >= np.log(SUSPECT / (1 - SUSPECT)):
             clean -= np.logaddexp(0, z)
+            if (score := float(1 / (1 + np.exp(-z)))) >= TOXIC_SENTENCE:
+                toxic.append({"sentence": sentence.strip(), "score": score})
         if z > most:
             worst, most = sentence.strip(), z
-    return float(-np.expm1(clean)), worst, float(1 / (1 + np.exp(-most)))
+    return float(-np.expm1(clean)), worst, float(1 / (1 + np.exp(-most))), toxic
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
-    """Struct of a text's ``score``, its ``worst_sentence`` in lower case, and the ``worst_score`` of that."""
+    """Struct of a text's ``score``, its ``worst_sentence`` in lower case, the ``worst_score`` of that, and ``toxic_sentences``."""
     shared = SparkContext.getOrCreate().broadcast(model)
 
-    @F.pandas_udf("score double, worst_sentence string, worst_score double")
+    @F.pandas_udf(JUDGED)
     def judged(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([judge(t, shared.value) for t in texts], columns=["score", "worst_sentence", "worst_score"])
+        return pd.DataFrame([judge(t, shared.value) for t in texts], columns=["score", "worst_sentence", "worst_score", "toxic_sentences"])
 
     return judged(text)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, score, predicted, worst_sentence, worst_score)`` for every row of ``docs``.
+    """``(id, score, predicted, worst_sentence, worst_score, toxic_sentences)`` for every row of ``docs``.
 
     ``predicted`` is 1 from a score of 0.5, and only those rows name their
-    worst sentence.  Texts without a word, and null texts, score 0.
+    worst sentence and list, in order, all that score at least
+    ``TOXIC_SENTENCE`` by themselves.  Texts without a word, and null texts, score 0.
     """
     rows = docs.select(F.col(id_col).alias("id"), toxicity_of(F.col(text_col), model).alias("j"))
     toxic = F.col("j.score") >= 0.5
     return rows.select(F.col("id").alias(id_col), F.col("j.score").alias("score"), toxic.cast("int").alias("predicted"),
                        F.when(toxic, F.col("j.worst_sentence")).alias("worst_sentence"),
-                       F.when(toxic, F.col("j.worst_score")).alias("worst_score"))
+                       F.when(toxic, F.col("j.worst_score")).alias("worst_score"),
+                       F.when(toxic, F.col("j.toxic_sentences")).alias("toxic_sentences"))

@@ -45,6 +45,14 @@ def test_long_clean_text_stays_clean():
     assert judge("kind words\n" * 100_000 + "x", model)[0] > 0.9
 
 
+def test_lists_every_toxic_sentence(spark):
+    model = ToxicityModel({"x": -BIAS + 3, "y": -BIAS + 1, "z": -BIAS - 1}, BIAS)
+    docs = spark.createDataFrame([(1, "An x. Fine. Some y! A z", None), (2, "Fine.", None)], SCHEMA)
+    first, second = score_toxicity(docs, model).orderBy("doc_id").collect()
+    assert [(s["sentence"], round(s["score"], 2)) for s in first["toxic_sentences"]] == [("an x", 0.95), ("some y", 0.73)]
+    assert second["toxic_sentences"] is None
+
+
 def test_no_labels_or_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     model = train_toxicity(empty, spark.createDataFrame([], "doc_id long, toxic int"))
