@@ -18,10 +18,14 @@ from .sharding import shard_plan
 from .simhash import near_duplicates
 from .tokens import token_counts
 from .toxicity import score_toxicity, train_toxicity
+from .urls import judge_urls
+from .whitening import whiten
 from .wrappers import extract_main_text
 
 
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
+#: Which sites and sections to crawl.
+URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +79,13 @@ def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every web page."""
     return extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each web page, by its address alone."""
+    return judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four components with most variance of every embedding, whitened."""
+    return whiten(_table(spark, data_dir, "embeddings"), components=4, steps=256)
