@@ -26,7 +26,7 @@ WORD = re.compile(r"\w+")
 STEM = 4
 #: Log-odds that the weights of a sentence's telling words add to.
 BIAS = -10.0
-#: Sentences less likely toxic than this are clean; else their number alone would make a long text toxic.
+#: Of the sentences less likely toxic than this only the worst counts; else their number alone would make a long text toxic.
 SUSPECT = 0.1
 #: Sentences with this score are listed as toxic.
 TOXIC_SENTENCE = 0.5
@@ -134,16 +134,18 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 def judge(text: str | None, model: ToxicityModel) -> tuple[float, str | None, float, list[dict]]:
     """Score of a text, its most toxic sentence with the score of that, and all sentences from ``TOXIC_SENTENCE``."""
     weights, bias = model.weights, model.bias
-    clean, worst, most, toxic = 0.0, None, -np.inf, []
+    clean, mild, worst, most, toxic = 0.0, -np.inf, None, -np.inf, []
     for sentence in sentences(text):
         z = bias + sum(weights[f] for f in features(sentence) if f in weights)
         if z >= np.log(SUSPECT / (1 - SUSPECT)):
             clean -= np.logaddexp(0, z)
             if (score := float(1 / (1 + np.exp(-z)))) >= TOXIC_SENTENCE:
                 toxic.append({"sentence": sentence.strip(), "score": score})
+        else:
+            mild = max(mild, z)
         if z > most:
             worst, most = sentence.strip(), z
-    return float(-np.expm1(clean)), worst, float(1 / (1 + np.exp(-most))), toxic
+    return float(-np.expm1(clean - np.logaddexp(0, mild))), worst, float(1 / (1 + np.exp(-most))), toxic
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
@@ -162,7 +164,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
     ``predicted`` is 1 from a score of 0.5, and only those rows name their
     worst sentence and list, in order, all that score at least
-    ``TOXIC_SENTENCE`` by themselves.  Texts without a word, and null texts, score 0.
+    ``TOXIC_SENTENCE`` by themselves.  Texts without a word, and null texts,
+    score 0; those in which no word speaks for toxicity share the next lowest score.
     """
     rows = docs.select(F.col(id_col).alias("id"), toxicity_of(F.col(text_col), model).alias("j"))
     toxic = F.col("j.score") >= 0.5

@@ -41,7 +41,9 @@ def test_sentences_combine_by_noisy_or():
 
 def test_long_clean_text_stays_clean():
     model = ToxicityModel({"x": -BIAS + 3, "mild": 0.5}, BIAS)
-    assert judge("kind words\n" * 100_000, model)[0] == judge("mild words\n" * 100_000, model)[0] == 0
+    kind, mild = (judge(f"{word} words\n" * 100_000, model)[0] for word in ("kind", "mild"))
+    assert judge("", model)[0] == 0 < kind < mild < 0.001      # told apart, but no closer to toxic than one such line
+    assert kind == judge("kind words", model)[0] and mild == judge("mild words", model)[0]
     assert judge("kind words\n" * 100_000 + "x", model)[0] > 0.9
 
 
