@@ -11,6 +11,8 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -21,8 +23,9 @@ from pyspark.sql import functions as F
 
 from .text import write_summary
 
+#: Comments, elements without text of the page, tags, and tags that never end; none looks further than it has to.
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*>|\Z)"
-                 r"|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.I | re.S)
+                 r"|<[!?][^<>]*+>?|<(/?)([a-z][^\s/<>]*+)((?:\"[^\"]*\"|'[^']*'|[^<>\"'])*+)>|</?(?:[a-z][^<>]*+>?|\Z)", re.I | re.S)
 NAMED = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -40,22 +43,42 @@ ASIDE_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsor
                         "navigation menu breadcrumb breadcrumbs header masthead footer sidebar aside cookie cookies consent "
                         "notice gdpr popup modal overlay comment comments disqus replies newsletter subscribe signup login "
                         "search share sharing social related recommended".split())
+#: Words that may stand beside those in a name; with any other, as in ``has-comments`` or ``related-work``, it means something else.
+PLAIN_NAMES = frozenset("site page post article story user reader main top bottom left right center primary secondary sticky "
+                        "global local inner outer list item items box wrapper wrap container area section block bar panel widget "
+                        "slot unit link links button buttons icons title text form thread posts articles stories content".split())
+#: Elements nested deeper than this count as part of those around them, unless they are set aside.
+DEEPEST = 60
+
+
+def set_aside(name: str) -> bool:
+    """Whether a class, id or role names what isn't part of the article."""
+    parts = {p.lower() for p in PART.findall(name)}
+    return bool(parts & ASIDE_NAMES) and parts <= ASIDE_NAMES | PLAIN_NAMES
+
+
+@lru_cache(maxsize=10_000)
+def short_element_name(tag: str, attributes: str) -> str:
+    values = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)) if "=" in attributes else ""
+    name = ".".join([tag, *sorted({p.lower() for p in PART.findall(values)})])
+    if tag in ("article", "main") or "articlebody" in values.lower():
+        return "*" + name
+    aside = tag in ASIDE_TAGS or (tag not in HEADINGS and tag not in ("html", "body") and any(map(set_aside, values.split())))
+    return "-" + name if aside else name
 
 
-@lru_cache(maxsize=100_000)
 def element_name(tag: str, attributes: str) -> str:
     """Name of an element in wrappers; ``-`` marks what is set apart from the article, ``*`` what holds one."""
-    values = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)) if "=" in attributes else ""
-    parts = {p.lower() for p in PART.findall(values)}
-    name = ".".join([tag, *sorted(parts)])
-    if tag in ASIDE_TAGS or (tag not in HEADINGS and tag not in ("html", "body") and parts & ASIDE_NAMES):
-        return "-" + name
-    return "*" + name if tag in ("article", "main") or "articlebody" in values.lower() else name
+    return (short_element_name if len(attributes) < 1000 else short_element_name.__wrapped__)(tag, attributes)
 
 
 def segments(html: str) -> Iterator[tuple[str | None, tuple]]:
-    """Runs of text with the element they are in, as ``(tag, name, path, parent)``; None at the edge of a block."""
-    top: tuple = ("", "", "", None)
+    """Runs of text with the element they are in, as ``(tag, name, path, parent, depth)``; None at the edge of a block.
+
+    An element below the deepest level has the path of the one around it.
+    """
+    top: tuple = ("", "", "", None, 0)
+    opened_tags: Counter = Counter()
     at = 0
     for match in TAG.finditer(html):
         if match.start() > at:
@@ -66,18 +89,23 @@ def segments(html: str) -> Iterator[tuple[str | None, tuple]]:
             continue
         if tag not in INLINE:
             yield None, top
-        closes = match[2] or tag in SIBLINGS
-        if closes:
+        if (match[2] or tag in SIBLINGS) and opened_tags[tag]:
             opened = top
             while opened[3] and opened[0] != tag and (match[2] or opened[0] not in SCOPES):
                 opened = opened[3]
             if opened[0] == tag:
-                top = opened[3]
+                while top is not opened[3]:
+                    opened_tags[top[0]] -= 1
+                    top = top[3]
         if not match[2] and tag not in EMPTY:
             name = element_name(tag, match[4])
-            top = (tag, name, f"{top[2]}/{name}", top)
+            opened_tags[tag] += 1
+            if top[4] < DEEPEST or (name[0] == "-" and "/-" not in top[2]):
+                top = (tag, name, f"{top[2]}/{name}", top, top[4] + 1)
+            else:
+                top = (tag, top[1], top[2], top, top[4])
     if at < len(html):
-        yield re.sub(r"<[^>]*\Z", "", html[at:]), top          # a page may end inside a tag
+        yield html[at:], top
 
 
 def under(path: str, root: str) -> bool:
@@ -118,16 +146,18 @@ def main_text(html: str | None, named: tuple[str, ...], fixed: tuple[str, ...])
 
 def align(left: list, right: list) -> list:
     """One sequence that both match: common elements in order, the others optional, neighbours of a name repeated."""
-    out, names, at = [], [node[0] for node in right], 0
+    out, places, at = [], defaultdict(list), 0
+    for i, node in enumerate(right):
+        places[node[0]].append(i)
     for node in left:
-        try:
-            found = names.index(node[0], at)
-        except ValueError:
+        later = places.get(node[0], ())
+        k = bisect_left(later, at)
+        if k == len(later):
             out.append([node[0], True, *node[2:]])
             continue
-        out += [[skipped[0], True, *skipped[2:]] for skipped in right[at:found]]
-        out.append(merge(node, right[found]))
-        at = found + 1
+        out += [[skipped[0], True, *skipped[2:]] for skipped in right[at:later[k]]]
+        out.append(merge(node, right[later[k]]))
+        at = later[k] + 1
     return fold(out + [[rest[0], True, *rest[2:]] for rest in right[at:]])
 
 
@@ -149,16 +179,21 @@ def fold(nodes: list) -> list:
 def page_wrapper(html: str) -> list:
     """The wrapper of one page; text in links and beside the article counts no characters."""
     root: list = ["", False, False, 0, 0, []]
-    nodes = {}
+    nodes: dict[int, tuple] = {}
 
     def node_of(top: tuple) -> list:
-        if not top[3]:
-            return root
-        if id(top) not in nodes:
-            node = [top[1], False, False, 0, 0, []]
-            node_of(top[3])[5].append(node)
-            nodes[id(top)] = (node, top)            # with the element, so that its id stays its own
-        return nodes[id(top)][0]
+        missing = []
+        while top[3] and id(top) not in nodes:
+            if top[2] != top[3][2]:                 # else it counts as part of the element around it
+                missing.append(top)
+            top = top[3]
+        node = nodes[id(top)][0] if top[3] else root
+        for element in reversed(missing):
+            inner: list = [element[1], False, False, 0, 0, []]
+            node[5].append(inner)
+            nodes[id(element)] = (inner, element)   # with the element, so that its id stays its own
+            node = inner
+        return node
 
     for text, top in segments(html):
         if text and (text := text.strip()):
@@ -221,7 +256,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     containers which are the same on all pages of the site.  Menus, headers, footers, side matter, forms and
     comments inside are left out.  White space becomes single blanks, also
     between blocks.  Null and empty pages give an empty text; pages without a
-    URL form one site.
+    URL form one site.  Pages of any length and depth are read whole.  Repeated
+    rows each get their own; other columns, whatever their names, are not read.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))

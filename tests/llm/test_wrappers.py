@@ -1,3 +1,5 @@
+import time
+
 from quanta.llm.wrappers import align, article_roots, extract_main_text, fold, main_text, page_wrapper
 
 SCHEMA = "page_id long, url string, html string, root string"
@@ -28,6 +30,25 @@ def test_article_without_what_surrounds_it():
     assert main_text(None, (), None) == main_text("", ("/html",), "/body") == ""
 
 
+def test_names_set_an_element_aside_only_as_a_whole():
+    assert article_text('<article class="post has-comments">Told.</article>') == "Told."
+    assert article_text('<body><div class="content with-sidebar">Told.<div class="sidebar-left">x</div></div>') == "Told."
+    assert article_text('<main>One.<section id="related-work">Two.</section><div id="related-posts">x</div></main>') == "One. Two."
+    assert article_text('<main>One.<div class="comment-list">x</div><div class="site-footer">x</div></main>') == "One."
+
+
+def test_deep_long_and_broken_pages_take_seconds():
+    start = time.monotonic()
+    deep = 10_000
+    assert article_text("<article>" + "<div>" * deep + "In.<nav>x</nav><p>More." + "</div>" * deep + "End.") == "In. More. End."
+    assert article_text("<article><b>" * deep + "In." + "</i>" * deep) == "In."
+    assert article_text("<article>Told." + "<a " * 350_000) == "Told."
+    for piece in ('<a "', "<a '\"", "<!", "</", "<p class", "<", "<i>x</i>y"):
+        article_text("<article>Told." + piece * (1_000_000 // len(piece)))
+    assert article_text("<p>5 < 6 and <b>7</b> > 2") == "5 < 6 and 7 > 2"
+    assert time.monotonic() - start < 60
+
+
 def test_wrapper_finds_the_part_that_varies(spark):
     page = """<html><body><div class="top">Welcome to our site, here is what we always say to everyone who comes by</div>
     <div class="left"><a href="/">home</a></div><div class="text"><h2>Story {0}</h2>{1}</div><div class="ads">buy {0}</div></body></html>"""
