@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import job_dir
 from ..sources.store import write_table
 from ..sources.tables import read_table
+from ..streaming import occupancy
 from ..streaming import parking as pk
 
 
@@ -14,13 +15,17 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_feed")
 
 
+def feed_files(spark: SparkSession, data_dir: str) -> tuple[str, str | None]:
+    """Folder and file pattern of the feed: a stream reads folders, so a table in one file is picked out of the one around it."""
+    table = f"{data_dir}/sensor_feed.parquet"
+    return (table, None) if pk.is_folder(spark, table) else (data_dir, "sensor_feed.parquet")
+
+
 def parking_price_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sensor stream to completion and return the priced lot-window rows it served."""
     base = job_dir(spark, "parking_stream")
     serving, quarantine = f"{base}/serving", f"{base}/quarantine"
-    table = f"{data_dir}/sensor_feed.parquet"
-    # A stream reads folders; a table in a single file is picked out of the one around it.
-    source, file_glob = (table, None) if pk.is_folder(spark, table) else (data_dir, "sensor_feed.parquet")
+    source, file_glob = feed_files(spark, data_dir)
     pk.run_price_stream(spark, source, serving, quarantine, f"{base}/checkpoints", file_glob=file_glob)
     return pk.read_served_prices(spark, serving)
 
@@ -111,3 +116,17 @@ e AS (SELECT event_time, CAST(lot AS INTEGER) AS lot_id, spot AS spot_id, occupi
       FROM r WHERE reason IS NULL AND spot IS NOT NULL)
 SELECT DISTINCT ON (line) * FROM e
 """
+
+
+def lot_net_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cars parked in each lot at the end of every window, with the rate and price that follow, kept by a stream with state per spot."""
+    base = job_dir(spark, "parking_occupancy")
+    source, file_glob = feed_files(spark, data_dir)
+    occupancy.run_occupancy_stream(spark, source, f"{base}/serving", f"{base}/checkpoint", file_glob=file_glob)
+    return occupancy.read_occupancy(spark, f"{base}/serving")
+
+
+def parking_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every car's stay, with its minutes and the price that was posted when it came; written as a table."""
+    messages = feed(spark, data_dir)
+    return write_table(occupancy.priced_stays(messages, pk.batch_prices(messages)), "parking_stays")
