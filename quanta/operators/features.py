@@ -147,21 +147,26 @@ def fit_yeo_johnson(df: DataFrame, cols: Sequence[str], lo: float = -3.0, hi: fl
     The profile log-likelihood is concave in lambda, so the grid is searched
     coarse to fine: every ``coarse``-th grid point first, then the full-step
     grid around the ``keep`` best coarse points.  Two passes over the data
-    score about a fifth of the grid.
+    score about a fifth of the grid.  A column with a single value or none
+    needs no transform: its lambda is 1, its score null.
     """
     n = int(round((hi - lo) / step))
     grid = [round(lo + i * step, 10) for i in range(n + 1)]
     first = grid[::coarse] + ([grid[-1]] if n % coarse else [])
-    scored = yeo_johnson_scores(df, cols, first).where(~F.isnan("score")).collect()
+    scored = yeo_johnson_scores(df, cols, first).where(~F.isnan("score")).where("score is not null").collect()
     fine = set()
     for c in cols:
         rows = sorted([r for r in scored if r["column_name"] == c], key=lambda r: (-r["score"], r["lambda"]))
         for r in rows[:keep]:
             i = int(round((r["lambda"] - lo) / step))
             fine.update(grid[max(0, i - coarse):min(n, i + coarse) + 1])
-    scores = yeo_johnson_scores(df, cols, sorted(fine)).where(~F.isnan("score"))
+    flat = df.sparkSession.createDataFrame([(c, 1.0, None) for c in cols if c not in {r["column_name"] for r in scored}],
+                                           "column_name string, lambda double, score double")
+    if not fine:
+        return flat
+    scores = yeo_johnson_scores(df, cols, sorted(fine)).where(~F.isnan("score")).where("score is not null")
     best = scores.groupBy("column_name").agg(F.max(F.struct("score", (-F.col("lambda")).alias("neg"))).alias("b"))
-    return best.select("column_name", (-F.col("b.neg")).alias("lambda"), F.col("b.score").alias("score"))
+    return best.select("column_name", (-F.col("b.neg")).alias("lambda"), F.col("b.score").alias("score")).union(flat)
 
 
 def hash_fraction(keys: Sequence[str], seed: int) -> Column:

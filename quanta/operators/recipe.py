@@ -9,6 +9,7 @@ in order) inside any ``Pipeline``.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
@@ -160,6 +161,11 @@ def save_named(spark, model, root: str, name: str) -> str:
     return folder
 
 
+def data_name(name: str, data_dir: str) -> str:
+    """Name of a model that is fitted on the tables of one data folder."""
+    return f"{name}_{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:10]}"
+
+
 def latest_path(spark, root: str, name: str) -> str | None:
     versions = sorted(_list_dirs(spark, f"{root}/{name}"))
     return f"{root}/{name}/{versions[-1]}" if versions else None

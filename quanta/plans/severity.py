@@ -7,7 +7,6 @@ refits.
 
 from __future__ import annotations
 
-import hashlib
 import json
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,7 +20,7 @@ from pyspark.sql import types as T
 
 from ..operators.features import hash_fraction
 from ..operators.models import classification_report
-from ..operators.recipe import RecipeModel, fit_recipe, latest_path, save_named
+from ..operators.recipe import RecipeModel, data_name, fit_recipe, latest_path, save_named
 from ..session import job_dir
 from .risk import distinct_crashes
 
@@ -114,12 +113,17 @@ def _text_fill_steps(text):
     return json.dumps([{"kind": "impute", "column": c, "strategy": "constant", "value": "missing"} for c in text])
 
 
+MODEL_NAME = "crash_severity"
+
+
 def _model_root(spark: SparkSession) -> str:
     return job_dir(spark, "models", fresh=False)
 
 
-def _model_name(data_dir: str) -> str:
-    return "crash_severity_" + hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+def saved_severity_model(spark: SparkSession, data_dir: str) -> PipelineModel | None:
+    """The newest severity model that was trained on the tables of ``data_dir``."""
+    path = latest_path(spark, _model_root(spark), data_name(MODEL_NAME, data_dir))
+    return PipelineModel.load(path) if path else None
 
 
 def crash_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +132,7 @@ def crash_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     u = hash_fraction(["case_id"], SPLIT_SEED)
     train, test = crashes.where(u >= TEST_FRACTION), crashes.where(u < TEST_FRACTION)
     model, _ = auto_train(train)
-    save_named(spark, model, _model_root(spark), _model_name(data_dir))
+    save_named(spark, model, _model_root(spark), data_name(MODEL_NAME, data_dir))
     pred = model.transform(test.withColumn("_target_text", F.col(TARGET).cast("string")))
     return classification_report(pred.select(F.col(TARGET).alias("y"), F.col("predicted_text").cast("bigint").alias("p")),
                                  "y", "p")
@@ -141,10 +145,10 @@ def score_severity(model: PipelineModel, crashes: DataFrame) -> DataFrame:
 
 def crash_severity_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted severity of every distinct crash from the newest model that :func:`crash_severity_model` saved."""
-    path = latest_path(spark, _model_root(spark), _model_name(data_dir))
-    if path is None:
+    model = saved_severity_model(spark, data_dir)
+    if model is None:
         raise FileNotFoundError(f"no severity model was saved for {data_dir}; run crash_severity_model first")
-    return score_severity(PipelineModel.load(path), distinct_crashes(spark, data_dir))
+    return score_severity(model, distinct_crashes(spark, data_dir))
 
 
 def crash_dimension_suggest(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:

@@ -36,7 +36,7 @@ class _CardParser(HTMLParser):
         self.position = 0
         self.depth = 0               # open divs inside the current card
         self.current: dict | None = None
-        self.capture: list | None = None   # [field, tag, nesting, parts]
+        self.captures: list[list] = []     # [field, tag, nesting, parts] of the field elements now open
 
     @staticmethod
     def _has_class(attrs, wanted):
@@ -54,37 +54,35 @@ class _CardParser(HTMLParser):
             return
         if tag == "div":
             self.depth += 1
-        if self.capture is not None:
-            if tag == self.capture[1]:
-                self.capture[2] += 1
-            return
+        for capture in self.captures:
+            capture[2] += tag == capture[1]
         for field, (ftag, fclass) in self.fields.items():
             if field not in self.current and tag == ftag and self._has_class(attrs, fclass):
-                self.capture = [field, tag, 1, []]
+                self.current[field] = None
+                self.captures.append([field, tag, 1, []])
                 break
 
+    def _finish(self, captures):
+        for field, _, _, parts in captures:
+            self.current[field] = "".join(parts).strip()
+        self.captures = [c for c in self.captures if c not in captures]
+
     def handle_endtag(self, tag):
         if self.current is None:
             return
-        if self.capture is not None and tag == self.capture[1]:
-            self.capture[2] -= 1
-            if self.capture[2] == 0:
-                field, _, _, parts = self.capture
-                self.current[field] = "".join(parts).strip()
-                self.capture = None
+        for capture in self.captures:
+            capture[2] -= tag == capture[1]
+        self._finish([c for c in self.captures if c[2] == 0])
         if tag == "div":
             self.depth -= 1
             if self.depth == 0:
-                if self.capture is not None:
-                    field, _, _, parts = self.capture
-                    self.current[field] = "".join(parts).strip()
-                    self.capture = None
+                self._finish(self.captures)
                 self.cards.append((self.position, self.current))
                 self.current = None
 
     def handle_data(self, data):
-        if self.capture is not None:
-            self.capture[3].append(data)
+        for capture in self.captures:
+            capture[3].append(data)
 
 
 def parse_cards(html: str, card=CARD, fields: Mapping = CARD_FIELDS, defaults: Mapping = CARD_DEFAULTS):

@@ -91,7 +91,7 @@ def test_severity_model_and_scoring_beat_the_majority_class(spark, sf01):
     hits = joined.where("predicted_severity = severity").count()
     top = distinct.groupBy("severity").count().orderBy("count", ascending=False).first()["count"]
     assert hits >= top
-    model = severity.PipelineModel.load(severity.latest_path(spark, severity._model_root(spark), severity._model_name(sf01)))
+    model = severity.saved_severity_model(spark, sf01)
     partial = severity.score_severity(model, distinct.drop("hour", "road_type", "severity"))
     assert partial.where("predicted_severity is not null").count() == n
 

@@ -77,6 +77,13 @@ def test_undersample_keeps_exact_counts(spark):
     assert out.select("id").distinct().count() == 450
 
 
+def test_yeo_johnson_of_constant_columns(spark):
+    df = spark.createDataFrame([(2.0, None, float(i * i)) for i in range(20)], "same double, none double, x double")
+    got = {r["column_name"]: (r["lambda"], r["score"]) for r in fit_yeo_johnson(df, ["same", "none", "x"]).collect()}
+    assert got["same"] == got["none"] == (1.0, None) and got["x"][0] < 1
+    assert fit_yeo_johnson(df, ["same"]).collect() == [("same", 1.0, None)]
+
+
 def test_yeo_johnson_grid_matches_numpy(spark):
     x = np.random.default_rng(5).lognormal(1, 0.7, 400) - 1.5
     df = spark.createDataFrame([(float(v),) for v in x], "x double")

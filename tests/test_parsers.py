@@ -26,6 +26,14 @@ def test_cards_follow_the_extraction_rules():
     assert second == {"title": "Analyst", "company": None, "location": "Remote", "date": "New", "salary": ""}
 
 
+def test_field_inside_another_field():
+    """A made-up card whose date stands inside the title's element."""
+    page = """<div class="base-card"><h3 class="base-search-card__title">Analyst <time class="job-search-card__listdate">3 days ago</time>
+    </h3><h3 class="base-search-card__title">Second title</h3></div>"""
+    (_, card), = parse_cards(page)
+    assert (card["title"], card["date"]) == ("Analyst 3 days ago", "3 days ago")
+
+
 def test_page_without_cards():
     assert parse_cards("<html><body>error</body></html>") == []
 
