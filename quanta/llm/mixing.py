@@ -71,15 +71,19 @@ def drawn_blocks(sources: DataFrame, shards: int, seed: int) -> DataFrame:
 
 def _packed(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: Sequence[float], share: float,
             max_repeat: float, block_words: int, with_text: bool) -> tuple[DataFrame, DataFrame]:
-    """Every row of ``docs`` with the place of its first word in its source, and the sources with their targets."""
+    """Every row of ``docs`` with the place of its first word in its source, and the sources with their targets.
+
+    Texts stay in the first table until all places are known, so that finding these doesn't move them.
+    """
     key = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
-    held = ["words"] if with_text else []
+    held = ["text"] if with_text else []
     rows = write_table(docs.select(F.col(id_col).alias("id"), key.alias("source_key"),
                                    F.size(words(F.col(text_col))).cast("long").alias("size"),
-                                   F.xxhash64(F.col(text_col)).alias("text_hash"),
-                                   *[words(F.col(text_col)).alias(name) for name in held]), "mix-sizes")
+                                   F.xxhash64(F.col(text_col)).alias("text_hash"), F.monotonically_increasing_id().alias("row"),
+                                   *[F.col(text_col).alias(name) for name in held]), "mix-sizes")
+    texts = rows.select("row", *held)
     sections = rows.count() // SECTION_ROWS + 1
-    rows = rows.withColumn("section", F.pmod(F.xxhash64("id", "text_hash"), F.lit(sections)))
+    rows = rows.drop(*held).withColumn("section", F.pmod(F.xxhash64("id", "text_hash"), F.lit(sections)))
     by_section = write_table(rows.groupBy("source_key", "section").agg(F.sum("size").alias("words")), "mix-sections")
     sizes = by_section.groupBy("source_key").agg(F.sum("words").alias("source_size"))
     sources = write_summary(source_targets(sizes, weights, share, max_repeat)
@@ -93,14 +97,15 @@ def _packed(docs: DataFrame, id_col: str, text_col: str, source_col: str, weight
                     .rowsBetween(Window.unboundedPreceding, -1))
     placed = (rows.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
                   .join(starts, ["source_key", "section"])
-                  .select("id", "source_key", "size", (F.col("section_start") + F.col("before")).alias("start"),
-                          F.monotonically_increasing_id().alias("row"), *held))
-    return write_table(placed, "mix-places"), sources
+                  .select("id", "source_key", "size", (F.col("section_start") + F.col("before")).alias("start"), "row"))
+    placed = write_table(placed, "mix-places")
+    return placed.join(texts, "row").withColumn("words", words(F.col("text"))).drop("text") if with_text else placed, sources
 
 
 def _drawn(placed: DataFrame, sources: DataFrame, block_words: int, shards: int, seed: int) -> DataFrame:
     """One row ``(shard, slot, source_key, block, spans)`` for every slot, with the spans of documents in its block."""
-    end = F.col("start") + F.col("size")
+    # Words are used more than once here, so Spark splits a text once and not again for each of its blocks.
+    end = F.col("start") + (F.size("words") if "words" in placed.columns else F.col("size"))
 
     def span(block: Column) -> Column:
         first = F.greatest("start", block * block_words)
