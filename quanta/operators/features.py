@@ -220,23 +220,3 @@ class CosineTransformer(Transformer, DefaultParamsReadable, DefaultParamsWritabl
                 value = F.when(F.col(c).isin(*unknown), F.lit(None).cast("double")).otherwise(value)
             out[c + suffix] = value
         return df.withColumns(out)
-
-
-def random_fourier_features(df: DataFrame, cols: Sequence[str], features: int = 100, gamma: float = 1.0,
-                            seed: int = 0, prefix: str = "z_") -> tuple[DataFrame, list[str]]:
-    """Columns z_d = sqrt(2 / D) cos(w_d . x + b_d) approximating an RBF kernel exp(-gamma |x - y|^2).
-
-    (Rahimi and Recht, 2007.)  The projections are literal expressions, so
-    any linear model on them is a kernel machine that trains in one pass.
-    """
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2 * gamma), size=(features, len(cols)))
-    b = rng.uniform(0, 2 * math.pi, size=features)
-    amp = math.sqrt(2.0 / features)
-    out = {}
-    for d in range(features):
-        proj = F.lit(float(b[d]))
-        for j, c in enumerate(cols):
-            proj = proj + F.lit(float(w[d, j])) * F.col(c)
-        out[f"{prefix}{d}"] = F.lit(amp) * F.cos(proj)
-    return df.withColumns(out), list(out)

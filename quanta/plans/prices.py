@@ -12,14 +12,10 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import forecast as fc
-from ..operators.features import random_fourier_features
 from ..operators.relational import distinct_rows
 from ..operators.timeseries import (chronological_split as split_series, future_frame, lag_features,
                                     minmax_by_series, seasonal_decompose, sequence_windows, series_positions)
@@ -27,6 +23,8 @@ from ..sources.store import write_table
 from ..sources.tables import read_table
 
 KEY, TS, Y = "ticker_symbol", "day_date", "close_value"
+#: Earlier closes that the support-vector model sees.
+LAGS = 5
 CLEAN_COLUMNS = [KEY, TS, "position", "open_value", "high_value", "low_value", Y, "volume"]
 
 
@@ -361,30 +359,26 @@ def lag_regressor_backtest(spark: SparkSession, data_dir: str, fraction: float =
     return _per_ticker_metrics(pred, Y, "forecast")
 
 
-def svr_lag_backtest(spark: SparkSession, data_dir: str, fraction: float = 0.7, lags=(1, 2, 3, 4, 5),
-                     features: int = 100, gamma: float = 1.0, seed: int = 11, min_rows: int = 20) -> DataFrame:
-    """One-step-ahead backtest of an RBF-kernel regressor on lag features, per ticker.
+def _support_vector_kernel(lags: list[str]):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("position")
+        train, test = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
+        forecast = fc.support_vector_next(train[lags].to_numpy(float), train[Y].to_numpy(float), test[lags].to_numpy(float))
+        return pd.DataFrame({KEY: test[KEY], "forecast": forecast, Y: test[Y]})
+    return run
+
 
-    The kernel machine is approximated with random Fourier features
-    (Rahimi and Recht, 2007) and a ridge-regularised linear model solved by
-    normal equations: one pass over the data, for any number of rows.  Lags and target are min-max scaled per ticker with
-    statistics from its training rows, and predictions are scaled back.
+def svr_lag_backtest(spark: SparkSession, data_dir: str, fraction: float = 0.7, lags: int = LAGS, min_rows: int = 20) -> DataFrame:
+    """One-step-ahead backtest of support-vector regression on the last closes, fitted per ticker.
+
+    Each ticker's first floor(0.7 m) lag rows train, the rest are predicted
+    from their true earlier closes.
     """
-    rows = _lag_split(spark, data_dir, fraction, lags).where(F.col("_m") >= min_rows)
-    train_stats = rows.where(F.col("split") == "train").groupBy(KEY).agg(
-        F.min(Y).alias("_lo"), F.max(Y).alias("_hi"))
-    rows = rows.join(train_stats, KEY)
-    span = F.when(F.col("_hi") > F.col("_lo"), F.col("_hi") - F.col("_lo")).otherwise(F.lit(1.0))
-    scaled = rows.withColumns({f"s_{k}": (F.col(f"lag_{k}") - F.col("_lo")) / span for k in lags})
-    scaled = scaled.withColumn("_y", (F.col(Y) - F.col("_lo")) / span)
-    scaled, rff = random_fourier_features(scaled, [f"s_{k}" for k in lags], features, gamma, seed)
-    data = VectorAssembler(inputCols=rff, outputCol="features").transform(scaled).select(
-        KEY, "split", "features", "_y", "_lo", "_hi", Y).persist(StorageLevel.MEMORY_AND_DISK)
-    model = LinearRegression(featuresCol="features", labelCol="_y", solver="normal", regParam=1e-4,
-                             elasticNetParam=0.0).fit(data.where(F.col("split") == "train"))
-    pred = model.transform(data.where(F.col("split") == "test")).withColumn(
-        "prediction", F.col("prediction") * span + F.col("_lo"))
-    return _per_ticker_metrics(pred, Y, "prediction")
+    rows = _lag_split(spark, data_dir, fraction, range(1, lags + 1)).where(F.col("_m") >= min_rows)
+    names = [f"lag_{k}" for k in range(lags, 0, -1)]
+    pred = rows.select(KEY, "position", "split", *names, Y).groupBy(KEY).applyInPandas(
+        _support_vector_kernel(names), f"{KEY} string, forecast double, {Y} double")
+    return _per_ticker_metrics(pred, Y, "forecast")
 
 
 # ---------------------------------------------------------------------------
@@ -395,7 +389,7 @@ WINDOW = 19
 #: Models that forecast the whole test period from the training rows, with the fewest of these that each needs.
 FROM_TRAINING = {"ses": 2, "holt": 3, "holt_winters": 25, "arima": 10, "additive": 10}
 #: Models that forecast each close from the true closes before it, likewise.
-ONE_STEP = {"boosted_trees": 3, "support_vector": 3, "recurrent": WINDOW + 3}
+ONE_STEP = {"boosted_trees": 3, "support_vector": LAGS + 3, "recurrent": WINDOW + 3}
 
 
 def _from_training(model: str, y: np.ndarray, days: pd.Series, m: int) -> np.ndarray:
@@ -416,10 +410,10 @@ def _from_training(model: str, y: np.ndarray, days: pd.Series, m: int) -> np.nda
 def _one_step(model: str, y: np.ndarray, m: int) -> np.ndarray:
     low, span = y[:m].min(), np.ptp(y[:m]) or 1.0
     scaled = (y - low) / span
-    before = np.lib.stride_tricks.sliding_window_view(scaled, WINDOW if model == "recurrent" else 1)[:-1]
+    before = np.lib.stride_tricks.sliding_window_view(scaled, {"recurrent": WINDOW, "support_vector": LAGS}.get(model, 1))[:-1]
     first_test = m - before.shape[1]
     fit = {"boosted_trees": lambda x, t, new: fc.boosted_trees(x[:, 0], t, new[:, 0]),
-           "support_vector": fc.kernel_regression, "recurrent": fc.recurrent_regression}[model]
+           "support_vector": fc.support_vector_next, "recurrent": fc.recurrent_regression}[model]
     return low + span * fit(before[:first_test], scaled[before.shape[1]:m], before[first_test:])
 
 

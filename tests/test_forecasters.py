@@ -1,10 +1,11 @@
 """Forecasters compared on hold-out data."""
 
+import datetime
 import math
 
 import numpy as np
 
-from quanta.operators.forecast import boosted_trees, kernel_regression, recurrent_regression
+from quanta.operators.forecast import boosted_trees, recurrent_regression, support_vector_next, support_vector_regression
 from quanta.plans import prices
 
 
@@ -16,11 +17,55 @@ def test_boosted_trees_learn_steps_and_keep_ties_together():
     assert np.allclose(boosted_trees(np.ones(5), np.arange(5.0), np.array([1.0, 2.0])), 2.0)
 
 
-def test_sequence_and_kernel_regression_fit_a_smooth_curve():
+def test_sequence_regression_fits_a_smooth_curve():
     y = (np.sin(np.arange(300) / 9) + 1) / 2
     windows = np.lib.stride_tricks.sliding_window_view(y, 19)[:-1]
     assert np.abs(recurrent_regression(windows[:200], y[19:219], windows[200:]) - y[219:]).max() < 0.05
-    assert np.abs(kernel_regression(y[:199, None], y[:199] ** 2, y[199:, None]) - y[199:] ** 2).max() < 0.05
+
+
+def plain_support_vectors(x, y, new_x, cost, margin):
+    """The dual problem by small steps along its gradient, each projected onto the allowed weights."""
+    kernel = lambda a, b: np.exp(-((a[:, None] - b[None]) ** 2).sum(axis=2) / (x.shape[1] * x.var()))
+    n, k = len(y), kernel(x, x)
+    weights, rate = np.zeros(2 * n), 0.5 / np.linalg.eigvalsh(k)[-1]        # weights above the curve, then below it
+    sign = np.repeat([1.0, -1.0], n)
+    for _ in range(20_000):
+        slope = sign * np.tile(k @ (weights[:n] - weights[n:]) - y, 2) + margin
+        moved, low, high = weights - rate * slope, -1e3, 1e3
+        for _ in range(60):                                                 # the shift at which both sides weigh the same
+            shift = (low + high) / 2
+            low, high = (shift, high) if sign @ np.clip(moved - shift * sign, 0, cost) > 0 else (low, shift)
+        weights = np.clip(moved - shift * sign, 0, cost)
+    beta = weights[:n] - weights[n:]
+    free = np.flatnonzero((np.abs(beta) > 1e-4) & (np.abs(beta) < cost - 1e-4))
+    level = np.mean((y - k @ beta - margin * np.sign(beta))[free])
+    return kernel(new_x, x) @ beta + level
+
+
+def test_support_vectors_match_a_plain_solver():
+    rng = np.random.default_rng(5)
+    x = rng.uniform(-2, 2, (25, 2))
+    y = np.sin(2 * x[:, 0]) + x[:, 1] / 2 + rng.normal(0, 0.1, 25)
+    y[3] += 4                                                               # an outlier, held at the greatest weight
+    new_x = rng.uniform(-2, 2, (10, 2))
+    got = support_vector_regression(x, y, new_x, cost=1.0, margin=0.1, tolerance=1e-7)
+    assert np.allclose(got, plain_support_vectors(x, y, new_x, 1.0, 0.1), atol=1e-3)
+
+
+def test_support_vectors_with_equal_rows_and_constant_series():
+    assert np.allclose(support_vector_regression(np.ones((4, 1)), np.array([1.0, 2, 2, 3]), np.ones((2, 1))), 2.0, atol=0.11)
+    assert np.allclose(support_vector_next(np.full((9, 5), 7.0), np.full(9, 7.0), np.full((2, 5), 7.0)), 7.0)
+
+
+def test_support_vectors_learn_what_repeating_the_last_value_misses(spark, tmp_path):
+    """Made-up closes that swing around a rising trend: far above the training prices at the end."""
+    days = [datetime.date(2020, 1, 1) + datetime.timedelta(d) for d in range(400)]
+    rows = [(t, d, 1.0, 1.0, 1.0, 50 + i / 4 + swing * math.sin(i / 2), 1) for t, swing in (("AA", 3), ("BB", 8)) for i, d in enumerate(days)]
+    spark.createDataFrame(rows, "ticker_symbol string, day_date date, open_value double, high_value double, low_value double, "
+                                "close_value double, volume long").write.parquet(str(tmp_path / "daily_prices.parquet"))
+    for r in prices.svr_lag_backtest(spark, str(tmp_path)).collect():
+        closes = np.array([x[5] for x in rows if x[0] == r.ticker_symbol])[-r.test_rows - 1:]
+        assert r.test_rows == 119 and r.rmse < 0.2 * np.sqrt(np.mean(np.diff(closes) ** 2))
 
 
 def test_lag_regressor_splits_each_ticker_exactly(spark, sf01):

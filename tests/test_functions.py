@@ -71,12 +71,3 @@ def test_cosine_transformer_saves_and_loads(spark, tmp_path):
     df = spark.createDataFrame([(6,), (99,)], "h long")
     got = [r.h_cos for r in loaded.transform(df).collect()]
     assert abs(got[0]) < 1e-12 and got[1] is None
-
-
-def test_random_fourier_features_approximate_the_rbf_kernel(spark):
-    import numpy as np
-    from quanta.operators.features import random_fourier_features
-    df = spark.createDataFrame([(0.0, 0.0), (0.3, 0.1)], "a double, b double")
-    out, cols = random_fourier_features(df, ["a", "b"], features=4000, gamma=1.0, seed=3)
-    z = np.array([[r[c] for c in cols] for r in out.collect()])
-    assert abs(z[0] @ z[1] - np.exp(-(0.3 ** 2 + 0.1 ** 2))) < 0.05
