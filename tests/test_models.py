@@ -129,6 +129,19 @@ def test_svd_factors_match_numpy(spark):
     assert np.allclose(gram_got, gram_want, rtol=1e-6, atol=1e-8)
 
 
+def test_svd_factors_of_many_items(spark):
+    """Groups of items with their own users, so the factors are known; a table of items x items would take 20 GB."""
+    groups, size = 6, 8000
+    weight = np.random.default_rng(3).uniform(1, 2, (groups, size))
+    entries = spark.range(groups * size).join(spark.range(2).withColumnRenamed("id", "half")).withColumnRenamed("id", "item")
+    values = spark.createDataFrame([(g * size + i, float(w)) for g, row in enumerate(weight) for i, w in enumerate(row)], "item long, w double")
+    df = entries.join(values, "item").selectExpr("item", f"cast(item / {size} as long) * 2 + half AS user", f"w * (1 + cast(item / {size} as long)) AS v")
+    got = np.array([r.factors for r in svd_factors(df, "item", "user", "v", 4).orderBy("item").collect()]).reshape(groups, size, 4)
+    for g in range(groups):
+        want = weight[g] * (g + 1) * np.sqrt(2) if g >= 2 else np.zeros(size)
+        assert np.allclose(np.abs(got[g]).sum(axis=1), want, rtol=1e-6, atol=1e-6)
+
+
 def test_auto_train_algorithms(spark):
     from quanta.plans.severity import auto_train
     rng = np.random.default_rng(1)
