@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from quanta.operators.cluster import assign_segments, kmeans_fit
-from quanta.operators.features import fit_yeo_johnson, undersample
+from quanta.operators.features import fit_yeo_johnson, undersample, yeo_johnson_scores
 from quanta.operators.forecast import holt_fit, ses_fit
 from quanta.operators.models import classification_report, stratified_folds
 from quanta.operators.recipe import RecipeModel, fit_recipe, load_recipe, save_named
@@ -100,6 +100,11 @@ def test_yeo_johnson_grid_matches_numpy(spark):
     assert abs(got["lambda"] - best) < 1e-9
 
 
+def test_yeo_johnson_makes_no_row_per_value_and_lambda(spark):
+    plan = yeo_johnson_scores(spark.range(10).selectExpr("double(id) AS x"), ["x"], [0.0, 1.0])._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan
+
+
 def test_recipe_replays_saved_statistics(spark, tmp_path):
     df = spark.createDataFrame([(1, "a", 1.0), (2, "b", None), (3, "a", 3.0), (4, None, 100.0)],
                                "id long, g string, v double")
