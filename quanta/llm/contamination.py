@@ -111,15 +111,14 @@ def _project(words: np.ndarray, block: np.ndarray, begin: int, end: int, table:
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_id_col: str = "item_id", item_text_col: str = "text", answer_col: str | None = None,
                rank: int = 64, min_cosine: float = 0.3, min_overlap: float = 0.7, min_answer: float = 0.5,
-               max_items: int = 100_000, fit_docs: int = 20_000, seed: int = 11) -> DataFrame:
+               max_items: int = 100_000, seed: int = 11) -> DataFrame:
     """``(id, item_id, cosine, overlap, answer_overlap)`` for every document and item that it holds.
 
     ``overlap`` is the share of the item's words that the passage has in the
     same order, ``answer_overlap`` that of its answer, which is ``answer_col``
     or else the item's last words.  Items are a query set that every task
     reads; they are searched in parts of about ``max_items``, one after another.
-    Word weights and the latent space are fitted on about ``fit_docs``
-    documents, chosen by a hash of their text; all documents are searched.
+    Word weights and the latent space are fitted on all documents.
     Items without words match nothing, and neither do null or blank texts.
     """
     answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
@@ -128,12 +127,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     parts = max(1, -(-listed.count() // max_items))
     part = F.pmod(F.xxhash64("id", "text", "answer"), F.lit(parts))
     return reduce(DataFrame.union, [
-        _find_part(docs, listed.where(part == k).collect(), id_col, text_col, rank, min_cosine, min_overlap, min_answer, fit_docs, seed)
+        _find_part(docs, listed.where(part == k).collect(), id_col, text_col, rank, min_cosine, min_overlap, min_answer, seed)
         for k in range(parts)])
 
 
 def _find_part(docs: DataFrame, listed: list[Row], id_col: str, text_col: str, rank: int, min_cosine: float,
-               min_overlap: float, min_answer: float, fit_docs: int, seed: int) -> DataFrame:
+               min_overlap: float, min_answer: float, seed: int) -> DataFrame:
     """:func:`find_leaks` for items that fit in memory, given as ``(id, text, answer)``."""
     spark = docs.sparkSession
     split = [(i, WORD.findall((text or "").lower()), WORD.findall((told or "").lower())) for i, text, told in sorted(listed, key=str)]
@@ -153,9 +152,6 @@ def _find_part(docs: DataFrame, listed: list[Row], id_col: str, text_col: str, r
     encoded = write_table(docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
                               .mapInArrow(encode, f"id {id_type}, words array<int>"), "leak-words")
 
-    share = fit_docs / max(1, encoded.count())
-    sample = encoded.select("words").where(F.pmod(F.xxhash64("words"), F.lit(1 << 20)) < int(min(1.0, share) * (1 << 20)))
-
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(size, np.int64)
         for rows in (part for batch in batches for part in _portions(batch, 0)):
@@ -166,7 +162,7 @@ def _find_part(docs: DataFrame, listed: list[Row], id_col: str, text_col: str, r
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(held[seen])], names=["word", "n"])
 
     counts = np.zeros(size)
-    for word, n in (sample.mapInArrow(frequencies, "word long, n long")
+    for word, n in (encoded.select("words").mapInArrow(frequencies, "word long, n long")
                            .groupBy("word").agg(F.sum("n")).collect()):
         counts[word] = n
     passages = max(1.0, counts[0])                  # place 0 has the number of all blocks
@@ -177,18 +173,18 @@ def _find_part(docs: DataFrame, listed: list[Row], id_col: str, text_col: str, r
     start = np.random.default_rng(seed).standard_normal((size, rank)).astype(np.float32) * weight[:, None]
 
     def range_finder(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((size, rank), np.float32)
+        total = np.zeros((size, rank))              # many small parts are added
         for rows in (part for batch in batches for part in _portions(batch, 0)):
             all_words, all_blocks, first = _blocks(rows.column(0))
             for at in range(0, first[-1], BLOCKS_AT_ONCE):
                 projected, words, block = _project(all_words, all_blocks, at, min(at + BLOCKS_AT_ONCE, first[-1]), start, weight)
                 order = np.argsort(words, kind="stable")
                 words, block = words[order], block[order]
-                starts = np.flatnonzero(np.r_[True, words[1:] != words[:-1]]) if len(words) else np.zeros(0, int)
-                for a, b in zip(starts, np.r_[starts[1:], len(words)]):
-                    total[words[a]] += weight[words[a]] * projected[block[a:b]].sum(axis=0)
+                if len(words):
+                    starts = np.flatnonzero(np.r_[True, words[1:] != words[:-1]])
+                    total[words[starts]] += weight[words[starts], None] * np.add.reduceat(projected[block], starts, axis=0)
         seen = np.flatnonzero(total.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array([total[w].tobytes() for w in seen], pa.binary())],
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array([total[w].astype(np.float32).tobytes() for w in seen], pa.binary())],
                                          names=["word", "row"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +196,7 @@ def _find_part(docs: DataFrame, listed: list[Row], id_col: str, text_col: str, r
                                          names=["word", "row"])
 
     sketch = np.zeros((size, rank), np.float32)
-    for word, row in (sample.mapInArrow(range_finder, "word long, row binary")
+    for word, row in (encoded.select("words").mapInArrow(range_finder, "word long, row binary")
                              .repartition("word").mapInArrow(add_up, "word long, row binary").collect()):
         sketch[word] = np.frombuffer(row, np.float32)
     # The sketch spans the corpus's leading right singular vectors.

@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -130,6 +131,17 @@ def test_search_finds_what_a_comparison_of_all_pairs_finds(spark):
     assert got <= truth and len(got) >= 0.9 * len(truth) > 300
 
 
+def test_weights_come_from_all_documents(spark):
+    """With so few words the latent space is whole, and cosines are those of the weighted words."""
+    words, n = [f"w{k}" for k in range(20)], 24_000
+    lengths = [i % 24 % 20 + 1 for i in range(n)]       # each text has the item's first words
+    weight = [math.log((n + 1) / (sum(length > k for length in lengths) + 1)) + 1 for k in range(20)]
+    norm = lambda length: math.sqrt(sum(w * w for w in weight[:length]))
+    docs = spark.createDataFrame([(i, " ".join(words[:length]), None) for i, length in enumerate(lengths)], DOCS)
+    got = find_leaks(docs, spark.createDataFrame([(1, " ".join(words))], ITEMS)).where("doc_id < 24").collect()
+    assert {r["doc_id"]: r["cosine"] for r in got} == {i: pytest.approx(norm(i + 1) / norm(20), abs=1e-5) for i in range(15, 20)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a text", None)], DOCS)
     items = spark.createDataFrame([(1, "some item"), (2, "other item")], ITEMS)
