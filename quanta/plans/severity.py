@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.features import hash_fraction
+from ..operators.forest import ForestClassifier
 from ..operators.models import classification_report
 from ..operators.recipe import RecipeModel, data_name, fit_recipe, latest_path, save_named
 from ..session import job_dir
@@ -46,7 +47,7 @@ def is_classification(df: DataFrame, target: str) -> bool:
     return df.agg(F.count_distinct(target)).first()[0] < 10
 
 
-def _classifier(algorithm: str, classes: int, trees: int, depth: int):
+def _classifier(algorithm: str, classes: int, trees: int, depth: int, key: str | None):
     common = {"labelCol": "label", "featuresCol": "features"}
     if algorithm == "logistic_regression":
         return LogisticRegression(maxIter=100, regParam=1e-3, **common)
@@ -55,7 +56,7 @@ def _classifier(algorithm: str, classes: int, trees: int, depth: int):
     if algorithm == "boosted_trees":
         gbt = GBTClassifier(maxIter=trees, maxDepth=min(depth, 5), seed=7, **common)
         return gbt if classes <= 2 else OneVsRest(classifier=gbt, **common)
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, **common)
+    return ForestClassifier(trees, depth, seed=7, key=key)
 
 
 def _regressor(algorithm: str, target: str, trees: int, depth: int):
@@ -96,7 +97,7 @@ def auto_train(train: DataFrame, target: str = TARGET, trees: int = 50, depth: i
     if is_classification(train, target):
         label = StringIndexer(inputCol="_target_text", outputCol="label", stringOrderType="alphabetAsc")
         classes = train.select(target).distinct().count()
-        model = _classifier(algorithm, classes, trees, depth)
+        model = _classifier(algorithm, classes, trees, depth, "case_id" if "case_id" in train.columns else None)
         stages = [recipe, fill_text, *indexers, encoder, assembler, label, model]
         data = train.withColumn("_target_text", F.col(target).cast("string"))
         fitted = Pipeline(stages=stages).fit(data)
