@@ -10,8 +10,7 @@ from __future__ import annotations
 import json
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression, OneVsRest,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, OneVsRest
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -166,9 +165,8 @@ def crash_dimension_suggest(spark: SparkSession, data_dir: str, top: int = 5) ->
     data = filled.withColumn("label", F.col(TARGET).cast("double"))
     coded = Pipeline(stages=[*indexers, assembler]).fit(data)
     most_values = max(len(indexer.labels) for indexer in coded.stages[:-1]) + 1
-    forest = RandomForestClassifier(numTrees=50, maxDepth=8, seed=7, labelCol="label", featuresCol="features",
-                                    maxBins=max(128, most_values))
-    imp = forest.fit(coded.transform(data)).featureImportances.toArray()
+    forest = ForestClassifier(trees=50, depth=8, seed=7, key="case_id", bins=min(255, max(128, most_values)))
+    imp = forest.fit(coded.transform(data)).importances
     names = numeric + text
     ranked = sorted(zip(names, imp), key=lambda x: (-x[1], x[0]))[:top]
     rows = [(i + 1, n, float(v)) for i, (n, v) in enumerate(ranked)]
